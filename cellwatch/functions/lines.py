@@ -46,69 +46,85 @@ def split_fields(line: Column) -> Column:
     return F.split(line, "\t", -1)
 
 
-def _is_nan_text(f: Column) -> Column:
-    return F.lower(f) == F.lit("nan")
-
-
-def _is_decimal_text(f: Column) -> Column:
-    return f.rlike(DECIMAL_PATTERN)
-
-
-def _as_double(f: Column) -> Column:
-    return F.when(_is_decimal_text(f), f.try_cast("double"))
-
-
-def _finite(d: Column) -> Column:
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-
-
-def _whole(d: Column) -> Column:
-    return _finite(d) & (F.rint(d) == d)
-
-
-def _field_checks(fields: Column) -> dict[str, tuple[Column, Column]]:
-    """For each field: (passes its rule, typed value when it passes)."""
-    checks: dict[str, tuple[Column, Column]] = {}
-    for i, name in enumerate(CDR_FIELDS):
-        f = F.get(fields, i)
-        empty = f == F.lit("")
-        nan = _is_nan_text(f)
-        d = _as_double(f)
-        if name == "time_ms":
-            as_long = F.when(_is_decimal_text(f), f.try_cast("decimal(38,18)")).try_cast("bigint")
-            ok = _whole(d) & as_long.isNotNull()
-            checks[name] = (ok, as_long)
-        elif name in CHANNELS:
-            ok = empty | nan | _finite(d)
-            checks[name] = (ok, F.when(empty | nan, F.lit(0.0)).otherwise(d))
-        else:
-            in_range = (d >= F.lit(float(_INT_MIN))) & (d <= F.lit(float(_INT_MAX)))
-            ok = empty | nan | (_whole(d) & in_range)
-            checks[name] = (ok, F.when(empty | nan, F.lit(0)).otherwise(d.cast("int")))
-    return checks
-
-
 def classify_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reason`` (null when accepted) and the eight typed CDR columns.
 
-    Typed columns are null on rejected rows.  The input columns are kept.
+    Typed columns are null on rejected rows; the input columns are kept.  The
+    work is laid out in projections that each compute a value once (field
+    text, numeric value, verdict), so no check is repeated per output column.
     """
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    n = len(CDR_FIELDS)
     line = first_line(value_col)
-    fields = split_fields(line)
-    staged = df.withColumn("_line", line).withColumn("_fields", fields)
-    f = F.col("_fields")
-    checks = _field_checks(f)
-    all_ok = None
-    for ok, _ in checks.values():
-        all_ok = ok if all_ok is None else (all_ok & ok)
+    a = df.select(*keep, line.alias("_line"))
+    b = a.select(*keep, "_line", split_fields(F.col("_line")).alias("_fields"))
+    c = b.select(
+        *keep,
+        "_line",
+        F.size("_fields").alias("_n"),
+        *[F.get(F.col("_fields"), i).alias(f"_t{i}") for i in range(n)],
+    )
+    staged = []
+    for i, name in enumerate(CDR_FIELDS):
+        t = F.col(f"_t{i}")
+        staged += [
+            (t == F.lit("")).alias(f"_e{i}"),
+            (F.lower(t) == F.lit("nan")).alias(f"_nan{i}"),
+            F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).alias(f"_d{i}"),
+        ]
+        if name == "time_ms":
+            as_long = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)")).try_cast("bigint")
+            staged.append(as_long.alias("_long"))
+    d = c.select(*keep, "_line", "_n", "_t1", *staged)
+    checks = []
+    for i, name in enumerate(CDR_FIELDS):
+        e, nan, x = F.col(f"_e{i}"), F.col(f"_nan{i}"), F.col(f"_d{i}")
+        finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+        whole = finite & (F.rint(x) == x)
+        if name == "time_ms":
+            ok, value = whole & F.col("_long").isNotNull(), F.col("_long")
+        elif name in CHANNELS:
+            ok, value = e | nan | finite, F.when(e | nan, F.lit(0.0)).otherwise(x)
+        else:
+            in_range = (x >= F.lit(float(_INT_MIN))) & (x <= F.lit(float(_INT_MAX)))
+            ok = e | nan | (whole & in_range)
+            value = F.when(e | nan, F.lit(0)).otherwise(x.cast("int"))
+        checks += [F.coalesce(ok, F.lit(False)).alias(f"_ok{i}"), value.alias(f"_v{i}")]
+    v = d.select(*keep, "_line", "_n", "_t1", *checks)
+    all_ok = F.col("_ok0")
+    for i in range(1, n):
+        all_ok = all_ok & F.col(f"_ok{i}")
     reason = (
         F.when(F.col("_line") == F.lit(""), F.lit("blank"))
-        .when(F.size(f) != F.lit(len(CDR_FIELDS)), F.lit("field_count"))
-        .when(F.get(f, 1) == F.lit(""), F.lit("no_time"))
-        .when(~F.coalesce(all_ok, F.lit(False)), F.lit("not_a_number"))
+        .when(F.col("_n") != F.lit(n), F.lit("field_count"))
+        .when(F.col("_t1") == F.lit(""), F.lit("no_time"))
+        .when(~all_ok, F.lit("not_a_number"))
     )
-    staged = staged.withColumn("reason", reason)
+    r = v.select(*keep, *[F.col(f"_v{i}") for i in range(n)], reason.alias("reason"))
     accepted = F.col("reason").isNull()
-    for name, (_, value) in checks.items():
-        staged = staged.withColumn(name, F.when(accepted, value))
-    return staged.drop("_line", "_fields")
+    return r.select(
+        *keep,
+        "reason",
+        *[F.when(accepted, F.col(f"_v{i}")).alias(name) for i, name in enumerate(CDR_FIELDS)],
+    )
+
+
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, tested after ``df`` is computed.
+
+    A plain ``where`` on ``reason`` would be pushed below the classification
+    projections, copying every field check into the filter and the scan.
+    Emitting zero or one row per input row keeps the checks computed once.
+    """
+    keep = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
+
+
+def accepted_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Classified rows that became CDR rows."""
+    return rows_where(classify_lines(df, value_col), F.col("reason").isNull())
+
+
+def rejected_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Classified rows that were rejected, with their reason."""
+    return rows_where(classify_lines(df, value_col), F.col("reason").isNotNull())

@@ -50,20 +50,28 @@ def _boolean_token(raw: Column, value: Column, key: str) -> Column:
     )
 
 
-def decode_json_records(value: str | Column = "value", schema: T.StructType = SCORED_SCHEMA) -> Column:
-    """Parse a JSON object into a struct of ``schema``; null when not an object.
+def json_text_fields(value: str | Column = "value", schema: T.StructType = SCORED_SCHEMA) -> Column:
+    """Parse a JSON value with every field of ``schema`` read as raw text.
 
-    Keys are case-sensitive.  Integer fields accept numbers with a zero
-    fraction (625.0), the bare token NaN reads as NaN, and booleans must be JSON
-    booleans.  Every field is read as text first and converted afterwards, so
-    one odd field never spoils the rest of the record.
+    The struct also carries ``_corrupt_record``, set when the value is not a
+    JSON object (cut-off text, an array, a bare string).
     """
     v = F.col(value) if isinstance(value, str) else value
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
         + [T.StructField(_CORRUPT, T.StringType(), True)]
     )
-    parsed = F.from_json(v, text_schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(v, text_schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+
+
+def typed_record(parsed: Column, value: Column, schema: T.StructType = SCORED_SCHEMA) -> Column:
+    """Typed struct from :func:`json_text_fields` output; null when not an object.
+
+    Keys are case-sensitive.  Integer fields accept numbers with a zero
+    fraction (625.0), the bare token NaN reads as NaN, and booleans must be JSON
+    booleans.  Each field is converted on its own, so one odd field never
+    spoils the rest of the record.
+    """
     typed = []
     for field in schema.fields:
         raw = parsed.getField(field.name)
@@ -75,7 +83,7 @@ def decode_json_records(value: str | Column = "value", schema: T.StructType = SC
         elif isinstance(dt, T.DoubleType):
             conv = _as_double(raw)
         elif isinstance(dt, T.BooleanType):
-            conv = _boolean_token(raw, v, field.name)
+            conv = _boolean_token(raw, value, field.name)
         else:
             conv = raw.cast(dt)
         typed.append(conv.alias(field.name))
@@ -98,11 +106,14 @@ def geojson_point(lon: str | Column, lat: str | Column, properties: Sequence[str
     return F.to_json(feature, _JSON_OPTIONS)
 
 
-def decode_dataframe(df: DataFrame, value_col: str = "value", keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
-    """Rows of ``df`` whose value is a JSON object, as typed scored records."""
-    rec = decode_json_records(value_col)
-    return (
-        df.select(*keep, rec.alias("_rec"))
-        .where(F.col("_rec").isNotNull())
-        .select(*keep, "_rec.*")
-    )
+def decode_records(df: DataFrame, value_col: str = "value", out: str = "rec") -> DataFrame:
+    """Add struct column ``out``: the typed record, or null when not a JSON object.
+
+    The JSON text is parsed once in its own projection; the conversions read
+    the parsed fields in the next one.
+    """
+    parsed = df.withColumn("_json", json_text_fields(value_col))
+    rec = typed_record(F.col("_json"), F.col(value_col))
+    # _json is named twice below, so the optimizer keeps the parse in its own
+    # projection instead of copying it into every conversion.
+    return parsed.withColumn(out, F.when(F.col("_json").isNotNull() | F.col("_json").isNull(), rec)).drop("_json")
