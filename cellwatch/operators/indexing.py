@@ -46,23 +46,46 @@ def bucket_expression(key: str, bounds: list) -> Column:
     return F.expr(tree(0, len(bounds)))
 
 
-def dense_index(
-    df: DataFrame, key: str, out: str = "row_index", rows_per_bucket: int = ROWS_PER_BUCKET
+def _bounds(df: DataFrame, key: str, rows: int, rows_per_bucket: int) -> list:
+    buckets = max(1, math.ceil(rows / rows_per_bucket))
+    if buckets == 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    return sorted(set(df.approxQuantile(key, probs, 1.0 / (20 * buckets))))
+
+
+def prefix_sums(
+    df: DataFrame,
+    key: str,
+    weight: str | None = None,
+    out: str = "start",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Add ``out`` = number of rows with a smaller ``key`` (key must be unique)."""
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(df.approxQuantile(key, probs, 1.0 / (20 * buckets))))
-    else:
-        bounds = []
+    """Add ``out`` = sum of ``weight`` over all rows with a smaller ``key``.
+
+    ``key`` must be unique.  Without ``weight`` every row weighs 1, which makes
+    ``out`` the row's 0-based position in key order.
+    """
+    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    rows = df.count()
+    bounds = _bounds(df, key, rows, rows_per_bucket)
     bucketed = df.withColumn("_bucket", bucket_expression(key, bounds) if bounds else F.lit(0))
-    counts = {int(r[0]): int(r[1]) for r in bucketed.groupBy("_bucket").count().collect()}
+    totals = {
+        int(r[0]): int(r[1] or 0)
+        for r in bucketed.groupBy("_bucket").agg(F.sum(w)).collect()
+    }
     starts, running = [], 0
     for b in range(len(bounds) + 1):
         starts.append(running)
-        running += counts.get(b, 0)
-    start = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), F.col("_bucket") + 1)
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key).asc()))
-    return bucketed.withColumn(out, (start + within - 1).cast("bigint")).drop("_bucket")
+        running += totals.get(b, 0)
+    offset = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), F.col("_bucket") + 1)
+    before = Window.partitionBy("_bucket").orderBy(F.col(key).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(w).over(before), F.lit(0).cast("bigint"))
+    return bucketed.withColumn(out, (offset + within).cast("bigint")).drop("_bucket")
+
+
+def dense_index(
+    df: DataFrame, key: str, out: str = "row_index", rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Add ``out`` = number of rows with a smaller ``key`` (key must be unique)."""
+    return prefix_sums(df, key, None, out, rows_per_bucket)

@@ -47,9 +47,9 @@ STORE_SCHEMA = T.StructType(
 class Detector:
     """A distance detector held on the driver."""
 
-    model_id: int | None
-    centres: tuple[tuple[int, float, float], ...]
-    threshold: float | None
+    model_id: int | None = None
+    centres: tuple[tuple[int, float, float], ...] = ()
+    threshold: float | None = None
     k: int | None = None
     max_iter: int | None = None
     training_day: str | None = None
