@@ -24,25 +24,31 @@ def encode_scored(cols: Sequence[str] = SCORED_SCHEMA.fieldNames()) -> Column:
     return to_json_object(list(cols))
 
 
-def _strip_quotes(c: Column) -> Column:
-    # Non-numeric number tokens (NaN, Infinity) come back quoted.
-    return F.regexp_replace(c, r'^"|"$', "")
+# Non-numeric number tokens come back from the parser as quoted text.
+_SPECIAL_NUMBERS = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
+
+_INTEGER_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 
 def _as_double(raw: Column) -> Column:
-    return _strip_quotes(raw).try_cast("double")
+    out = None
+    for token, number in _SPECIAL_NUMBERS.items():
+        out = F.when(raw == F.lit(token), F.lit(number)) if out is None else out.when(raw == F.lit(token), F.lit(number))
+    return out.otherwise(raw.try_cast("double"))
 
 
 def _as_whole(raw: Column, type_name: str) -> Column:
-    d = _as_double(raw)
-    whole = d.isNotNull() & ~F.isnan(d) & (F.rint(d) == d)
-    exact = raw.try_cast("decimal(38,18)").try_cast(type_name)
-    return F.when(whole, exact)
+    """An integer field: plain digits cast directly; 625.0 or 6.25E2 via their value."""
+    plain = ~(raw.contains(".") | raw.contains("e") | raw.contains("E") | raw.startswith('"'))
+    d = raw.try_cast("double")
+    lo, hi = _INTEGER_RANGES[type_name]
+    whole = d.isNotNull() & ~F.isnan(d) & (F.rint(d) == d) & (d >= F.lit(float(lo))) & (d < F.lit(float(hi)))
+    return F.when(plain, raw.try_cast(type_name)).otherwise(F.when(whole, d.cast(type_name)))
 
 
 def _boolean_token(raw: Column, value: Column, key: str) -> Column:
     # A JSON string "true" must not pass for the boolean true.
-    quoted = value.rlike(r'(?<!\\)"' + key + r'"\s*:\s*"')
+    quoted = value.contains(f'"{key}":"') | value.contains(f'"{key}": "')
     return (
         F.when(quoted, F.lit(None).cast("boolean"))
         .when(raw == "true", F.lit(True))

@@ -42,6 +42,19 @@ def as_vectors(points: DataFrame, cols: Sequence[str] = FEATURES, out: str = "fe
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(points.select(*cols))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an iterated-over input at least one partition per core.
+
+    A small table may sit in one or two file splits; every k-means pass would
+    then use one or two cores.  Large inputs already have enough splits and are
+    left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def fit_centres(vectors: DataFrame, k: int, max_iter: int, seed: int | None) -> list[tuple[float, float]]:
     """Centres of a k-means|| fit; fewer than k when the points allow fewer."""
     km = KMeans(k=int(k), maxIter=int(max_iter), initMode="k-means||", featuresCol="features")
@@ -65,7 +78,7 @@ def fit_detector(
     **settings,
 ) -> Fit:
     """Fit k-means on (total, hour) points; threshold = the largest training score."""
-    vectors = as_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(as_vectors(points)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         started = time.time()
         centres = fit_centres(vectors, k, max_iter, seed)
@@ -87,8 +100,8 @@ def elbow(
     The fits share one persisted copy of the points and run as concurrent
     Spark jobs, so small fits fill the cluster together.
     """
-    vectors = as_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(as_vectors(points)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def one(k: int) -> tuple[int, int, float]:
             centres = fit_centres(vectors, k, max_iter, seed)

@@ -56,3 +56,27 @@ scored AS (
 
 # Each cell's location, once.
 UNIQUE_CELLS = "cells AS (SELECT square_id, min(lat) AS lat, min(lon) AS lon FROM grid_cells GROUP BY square_id)"
+
+
+def nearest_centre_sql(features: str, key: str) -> str:
+    """CTEs scoring the rows of CTE ``features`` (unique ``key``) with the latest detector.
+
+    Ends with CTE ``scored``: the feature rows plus cluster, error, is_anomaly.
+    """
+    return f"""det AS ({LATEST_DETECTOR}),
+cen AS (
+  SELECT DISTINCT c.cluster, c.total AS c_total, c.hour AS c_hour
+  FROM model_centres c JOIN det USING (model_id)
+),
+dist AS (
+  SELECT f.{key} AS k, cen.cluster,
+         (f.total - cen.c_total) * (f.total - cen.c_total)
+           + (f.hour - cen.c_hour) * (f.hour - cen.c_hour) AS d2
+  FROM {features} f CROSS JOIN cen
+),
+best AS (SELECT k, min(d2) AS error FROM dist GROUP BY k),
+pick AS (SELECT d.k, min(d.cluster) AS cluster FROM dist d JOIN best b ON d.k = b.k AND d.d2 = b.error GROUP BY d.k),
+scored AS (
+  SELECT f.*, p.cluster, b.error, b.error > (SELECT threshold FROM det) AS is_anomaly
+  FROM {features} f JOIN best b ON f.{key} = b.k JOIN pick p ON f.{key} = p.k
+)"""

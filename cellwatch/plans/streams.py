@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwatch.operators.location import unique_locations
+from cellwatch.plans.intake import LINE_CHECKS
+from cellwatch.plans.oracle_sql import nearest_centre_sql
 from cellwatch.schema import FEED_SCHEMA, SCORED_FIELDS, SCORED_SCHEMA
 from cellwatch.session import run_folder
 from cellwatch.sources import tables
@@ -49,6 +51,25 @@ def _output(spark: SparkSession, output: str | None, job: str) -> str:
 # --- the record topic --------------------------------------------------------
 
 
+STREAM_SCORED_SQL = f"""WITH {LINE_CHECKS},
+feat AS (
+  SELECT *, (((sms_in + sms_out) + call_in) + call_out) + internet AS total,
+         CAST((((time_ms % 86400000) + 86400000) % 86400000) // 3600000 AS INTEGER) AS hour
+  FROM accepted
+),
+{nearest_centre_sql('feat', 'msg_offset')}
+SELECT msg_offset AS record_id, square_id, time_ms, country, sms_in, sms_out, call_in, call_out, internet,
+       cluster, error, is_anomaly
+FROM scored"""
+
+QUARANTINED_LINES_SQL = f"""WITH {LINE_CHECKS}
+SELECT msg_offset, value, reason FROM checked WHERE reason IS NOT NULL"""
+
+RECORD_TOPIC_SQL = "SELECT msg_offset, value FROM cdr_feed"
+
+RESULT_TOPIC_SQL = "SELECT msg_offset, value FROM result_messages"
+
+
 def run_score_feed(
     spark: SparkSession,
     data_dir: str,

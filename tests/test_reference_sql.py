@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellwatch.plans import detection, intake, live_feed, records
+from cellwatch.plans import detection, intake, live_feed, records, streams
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -34,6 +34,14 @@ CASES = {
     "max_threshold": (detection.max_threshold, detection.TRAINING_MAX_SCORE_SQL),
     "parse_cdr_lines": (intake.parse_cdr_lines, intake.RAW_FIELDS_SQL),
     "row_index": (intake.row_index, intake.MESSAGE_POSITIONS_SQL),
+    "coerce_fields": (intake.coerce_fields, intake.ACCEPTED_LINES_SQL),
+    "reject_cdr_lines": (intake.reject_cdr_lines, intake.REJECTED_LINES_SQL),
+    "reject_summary": (intake.reject_summary, intake.REJECT_REASONS_SQL),
+    "count_scored": (intake.count_scored, intake.MESSAGE_COUNTS_SQL),
+    "stream_score_feed": (streams.stream_score_feed, streams.STREAM_SCORED_SQL),
+    "stream_quarantine": (streams.stream_quarantine, streams.QUARANTINED_LINES_SQL),
+    "consume_cdr_topic": (streams.consume_cdr_topic, streams.RECORD_TOPIC_SQL),
+    "consume_results_topic": (streams.consume_results_topic, streams.RESULT_TOPIC_SQL),
 }
 
 
