@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def fit_centres(vectors: DataFrame, k: int, max_iter: int, seed: int | None) -> list[tuple[float, float]]:
-    """Centres of a k-means|| fit; fewer than k when the points allow fewer."""
+    """Centres of a k-means|| fit; fewer than k when the points allow fewer.
+
+    With k = 1 the optimal centre is the mean, computed directly (Spark's
+    k-means needs k of at least 2).
+    """
+    if int(k) == 1:
+        row = vectors.select(vector_to_array("features").alias("_v")).agg(
+            F.avg(F.col("_v")[0]).alias("t"), F.avg(F.col("_v")[1]).alias("h")
+        ).first()
+        return [] if row["t"] is None else [(float(row["t"]), float(row["h"]))]
     km = KMeans(k=int(k), maxIter=int(max_iter), initMode="k-means||", featuresCol="features")
     if seed is not None:
         km = km.setSeed(int(seed))
