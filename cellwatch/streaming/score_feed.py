@@ -21,7 +21,7 @@ from cellwatch.functions.messages import encode_scored
 from cellwatch.functions.activity import total_activity
 from cellwatch.functions.time import utc_hour
 from cellwatch.operators.scoring import score
-from cellwatch.schema import CDR_FIELDS, SCORED_FIELDS, SCORED_SCHEMA
+from cellwatch.schema import CDR_FIELDS, SCORED_FIELDS
 from cellwatch.sources.detectors import Detector
 from cellwatch.sources.topics import Topic, kafka_writer_options
 from cellwatch.streaming.runner import batch_path
@@ -77,5 +77,3 @@ class ScoreFeedSink:
         finally:
             lines.unpersist()
 
-
-SCORED_OUTPUT_SCHEMA = SCORED_SCHEMA

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from cellwatch.functions.lines import accepted_lines, classify_lines, rejected_lines
-from cellwatch.operators.scoring import score
 from cellwatch.sources.detectors import Detector
 from cellwatch.streaming.score_feed import score_lines
 

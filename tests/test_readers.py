@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from cellwatch.functions.time import clock_label, utc_day, utc_hour
 from cellwatch.session import run_folder
 from cellwatch.sources.cdr_files import read_cdr_days
@@ -51,4 +49,3 @@ def test_time_labels(spark):
     assert got[-1] == (23, "1969-12-31", "23:59", "00:59")
     assert got[1932768000000][3] == "02:00"  # 2031-04-01 00:00 UTC, summer time in Rome
     assert got[None] == (None, "None", None, None)
-    assert F is not None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellwatch.plans import detection, intake, live_feed, records, streams
+from cellwatch.plans import detection, intake, records, streams
 from tests.oracle import assert_same, duck
 
 CASES = {

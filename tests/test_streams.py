@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from cellwatch.operators.feed import feed_records
 from cellwatch.operators.latest import latest_distinct
 from cellwatch.session import run_folder
@@ -61,4 +59,3 @@ def test_latest_snapshot_independent_of_batches(spark, sf0001):
     want = latest_distinct(feed_records(spark.read.parquet(table), cells), "record_id", "msg_offset", 7)
     assert got == sorted(r["msg_offset"] for r in want.collect())
     assert read_batches(spark, f"{base}/snapshots/batch_id={last}", FEED_SCHEMA).count() == 7
-    assert F is not None
