@@ -31,6 +31,7 @@ def test_day_files_selected_by_name(spark):
 
 def test_locations_with_spaces(spark):
     folder = run_folder(spark, "test-locations")
+    # made-up cell locations for the test
     _write(f"{folder}/cells.csv", "1, 45.0, 9.0\n2, 45.015625, 9.015625\n2, 45.015625, 9.015625")
     rows = sorted(tuple(r) for r in read_locations(spark, folder).collect())
     assert rows == [(1, 45.0, 9.0), (2, 45.015625, 9.015625), (2, 45.015625, 9.015625)]
