@@ -10,6 +10,7 @@ exactly.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -43,17 +44,24 @@ def as_vectors(points: DataFrame, cols: Sequence[str] = FEATURES, out: str = "fe
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(points.select(*cols))
 
 
+# Points per partition below which k-means passes gain nothing from more tasks.
+POINTS_PER_PARTITION = 4_000
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give an iterated-over input at least one partition per core.
+    """Give an iterated-over input enough partitions to use the cores.
 
-    A small table may sit in one or two file splits; every k-means pass would
-    then use one or two cores.  Large inputs already have enough splits and are
-    left as they are.
+    A table in one or two file splits would make every k-means pass use one or
+    two cores.  Partitions are added up to one per core, but not below about
+    POINTS_PER_PARTITION points each, where task overhead outweighs the work.
+    Inputs that already have enough splits are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
+        return df
+    want = max(1, min(cores, math.ceil(df.count() / POINTS_PER_PARTITION)))
+    return df.repartition(want) if want > current else df
 
 
 def fit_centres(vectors: DataFrame, k: int, max_iter: int, seed: int | None) -> list[tuple[float, float]]:
