@@ -46,6 +46,26 @@ def bucket_expression(key: str, bounds: list) -> Column:
     return F.expr(tree(0, len(bounds)))
 
 
+# Beyond this many buckets the lookup is a binary search over a split array
+# (Spark ML's Bucketizer) instead of a tree of comparisons in the expression.
+MAX_TREE_BUCKETS = 64
+
+
+def with_bucket(df: DataFrame, key: str, bounds: list, out: str = "_bucket") -> DataFrame:
+    """Add ``out``: the bucket of ``key`` for sorted, distinct ``bounds``."""
+    if not bounds:
+        return df.withColumn(out, F.lit(0))
+    if len(bounds) <= MAX_TREE_BUCKETS:
+        return df.withColumn(out, bucket_expression(key, bounds))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+    splits = sorted(set(splits))
+    keyed = df.withColumn("_bucket_key", F.col(key).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
+    return bucketed.withColumn(out, F.col("_bucket_d").cast("int")).drop("_bucket_key", "_bucket_d")
+
+
 def _bounds(df: DataFrame, key: str, rows: int, rows_per_bucket: int) -> list:
     buckets = max(1, math.ceil(rows / rows_per_bucket))
     if buckets == 1:
@@ -69,7 +89,10 @@ def prefix_sums(
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     rows = df.count()
     bounds = _bounds(df, key, rows, rows_per_bucket)
-    bucketed = df.withColumn("_bucket", bucket_expression(key, bounds) if bounds else F.lit(0))
+    if len(bounds) > MAX_TREE_BUCKETS:
+        # the split array holds doubles: keep only bounds that stay distinct
+        bounds = sorted({float(b) for b in bounds})
+    bucketed = with_bucket(df, key, bounds)
     totals = {
         int(r[0]): int(r[1] or 0)
         for r in bucketed.groupBy("_bucket").agg(F.sum(w)).collect()
@@ -78,10 +101,16 @@ def prefix_sums(
     for b in range(len(bounds) + 1):
         starts.append(running)
         running += totals.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), F.col("_bucket") + 1)
+    if len(starts) <= MAX_TREE_BUCKETS:
+        offset = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), F.col("_bucket") + 1)
+        placed = bucketed.withColumn("_offset", offset)
+    else:
+        # one row per bucket, a list whose length is rows / rows_per_bucket
+        offsets = df.sparkSession.createDataFrame(list(enumerate(starts)), "_bucket int, _offset bigint")
+        placed = bucketed.join(F.broadcast(offsets), "_bucket", "inner")
     before = Window.partitionBy("_bucket").orderBy(F.col(key).asc()).rowsBetween(Window.unboundedPreceding, -1)
     within = F.coalesce(F.sum(w).over(before), F.lit(0).cast("bigint"))
-    return bucketed.withColumn(out, (offset + within).cast("bigint")).drop("_bucket")
+    return placed.withColumn(out, (F.col("_offset") + within).cast("bigint")).drop("_bucket", "_offset")
 
 
 def dense_index(

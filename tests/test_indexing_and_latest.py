@@ -15,6 +15,13 @@ def test_dense_index_many_buckets(spark):
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
+def test_dense_index_binary_search_buckets(spark):
+    keys = random.Random(5).sample(range(10**9), 20000)
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(5)
+    got = {r["k"]: r["row_index"] for r in dense_index(df, "k", rows_per_bucket=100).collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}
+
+
 def test_prefix_sums_with_weights(spark):
     rows = [(float(v), w) for v, w in zip(range(100, 0, -1), [1, 1000, 3] * 34)]
     df = spark.createDataFrame(rows, "v double, w bigint")
