@@ -231,17 +231,53 @@ def anomaly_map_export(spark: SparkSession, data_dir: str, model_id: int | None
 # --- all detectors at once -------------------------------------------------
 
 
-def _all_scored(spark: SparkSession, data_dir: str, training_only: bool = False) -> tuple[DataFrame, DataFrame]:
+# Detectors scored in one pass over the records.  More detectors run as
+# several passes whose per-detector summaries (one row each) are gathered.
+DETECTORS_PER_PASS = 16
+
+
+def _per_detector(
+    spark: SparkSession,
+    data_dir: str,
+    aggs: Sequence,
+    training_only: bool = False,
+    per_pass: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Per-detector aggregates of every row's score, and the detector table.
+
+    Each pass scores the rows against a group of detectors (one union branch
+    per detector, each a single code-generated stage) and aggregates by
+    model_id with map-side combining.  ``training_only`` limits each detector
+    to the rows of its training-day file; the file filter reaches the scan.
+    """
     catalog = DetectorCatalog.from_tables(spark, data_dir)
     detectors = catalog.fetch_all()
-    rows = tables.cdr_records(spark, data_dir)
-    applies = None
-    if training_only:
-        files = {d.model_id: day_file_name(d.training_day) for d in detectors}
-        rows = rows.where(F.col("source_file").isin(sorted(set(files.values()))))
-        applies = {mid: F.col("source_file") == F.lit(f) for mid, f in files.items()}
-    feats = with_features(rows)
-    return score_many(feats, detectors, applies=applies), catalog.models
+    records = tables.cdr_records(spark, data_dir)
+
+    def summary(group) -> DataFrame:
+        rows, applies = records, None
+        if training_only:
+            files = {d.model_id: day_file_name(d.training_day) for d in group}
+            rows = rows.where(F.col("source_file").isin(sorted(set(files.values()))))
+            applies = {mid: F.col("source_file") == F.lit(f) for mid, f in files.items()}
+        return score_many(with_features(rows), group, applies=applies).groupBy("model_id").agg(*aggs)
+
+    if not detectors:
+        empty = records.select(
+            F.lit(None).cast("bigint").alias("model_id"),
+            F.lit(None).cast("double").alias("error"),
+            F.lit(None).cast("boolean").alias("is_anomaly"),
+        ).where(F.lit(False))
+        return empty.groupBy("model_id").agg(*aggs), catalog.models
+    size = per_pass or DETECTORS_PER_PASS
+    groups = [detectors[i : i + size] for i in range(0, len(detectors), size)]
+    if len(groups) == 1:
+        return summary(detectors), catalog.models
+    first = summary(groups[0])
+    gathered = first.collect()
+    for group in groups[1:]:
+        gathered += summary(group).collect()
+    return spark.createDataFrame(gathered, first.schema), catalog.models
 
 
 def _per_detector_sql(where: str, select: str) -> str:
@@ -267,8 +303,7 @@ FROM detector_models m LEFT JOIN dist d ON d.model_id = m.model_id GROUP BY m.mo
 
 def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored detector's cost: the sum of squared distances of all rows."""
-    scored, models = _all_scored(spark, data_dir)
-    per = scored.groupBy("model_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("error").alias("cost"))
+    per, models = _per_detector(spark, data_dir, [F.count(F.lit(1)).alias("rows"), F.sum("error").alias("cost")])
     return (
         models.select("model_id")
         .join(per, "model_id", "left")
@@ -292,15 +327,15 @@ FROM detector_models m LEFT JOIN per p ON p.model_id = m.model_id LEFT JOIN ncen
 
 def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, rows, anomalies, cost and largest score of every detector."""
-    scored, models = _all_scored(spark, data_dir)
-    catalog = DetectorCatalog.from_tables(spark, data_dir)
-    centres = catalog.centres.groupBy("model_id").agg(F.count(F.lit(1)).alias("centres"))
-    per = scored.groupBy("model_id").agg(
+    aggs = [
         F.count(F.lit(1)).alias("rows"),
         anomaly_count().alias("anomalies"),
         F.sum("error").alias("cost"),
         F.max("error").alias("max_error"),
-    )
+    ]
+    per, models = _per_detector(spark, data_dir, aggs)
+    catalog = DetectorCatalog.from_tables(spark, data_dir)
+    centres = catalog.centres.groupBy("model_id").agg(F.count(F.lit(1)).alias("centres"))
     return (
         models.select("model_id", "threshold")
         .join(F.broadcast(centres), "model_id", "left")
@@ -325,8 +360,8 @@ FROM detector_models m LEFT JOIN dist d ON d.model_id = m.model_id GROUP BY m.mo
 
 def max_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest score among each detector's training-day rows."""
-    scored, models = _all_scored(spark, data_dir, training_only=True)
-    per = scored.groupBy("model_id").agg(F.count(F.lit(1)).alias("rows"), F.max("error").alias("max_error"))
+    aggs = [F.count(F.lit(1)).alias("rows"), F.max("error").alias("max_error")]
+    per, models = _per_detector(spark, data_dir, aggs, training_only=True)
     return (
         models.select("model_id")
         .join(per, "model_id", "left")

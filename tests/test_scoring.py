@@ -66,3 +66,16 @@ def test_score_many_matches_single(spark):
         one = sorted((r["total"], r["hour"], r["error"]) for r in score(df, d).collect())
         mine = sorted((r["total"], r["hour"], r["error"]) for r in many if r["model_id"] == d.model_id)
         assert one == mine
+
+
+def test_detector_passes_give_the_same_summaries(spark, sf001, monkeypatch):
+    from cellwatch.plans import detection
+
+    one_pass = sorted(tuple(r) for r in detection.compare_detectors(spark, sf001).collect())
+    monkeypatch.setattr(detection, "DETECTORS_PER_PASS", 2)
+    several = sorted(tuple(r) for r in detection.compare_detectors(spark, sf001).collect())
+    assert len(one_pass) == len(several)
+    for a, b in zip(one_pass, several):
+        assert a[:4] == b[:4] and abs(a[4] - b[4]) <= 1e-9 * abs(a[4]) and a[5] == b[5]
+    training = sorted(tuple(r) for r in detection.max_threshold(spark, sf001).collect())
+    assert len(training) == len(one_pass)
