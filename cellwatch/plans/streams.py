@@ -78,7 +78,12 @@ def run_score_feed(
     trigger: str = "available",
     results: Topic | None = None,
 ) -> ScoreFeedSink:
-    """Score the record topic with a detector loaded once, before the stream starts."""
+    """Score the record topic with a detector loaded once, before the stream starts.
+
+    With ``trigger="available"`` the call returns when the available input is
+    processed.  With an interval the query keeps running and is found in
+    ``spark.streams.active``; the returned sink names its output folders.
+    """
     detector = DetectorCatalog.from_tables(spark, data_dir).fetch(model_id)
     out = _output(spark, output, "score-feed")
     sink = ScoreFeedSink(detector, out, results)
