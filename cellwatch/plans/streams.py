@@ -182,12 +182,14 @@ def relay_result_feed(
 ) -> DataFrame:
     """Feed records of the result topic; undecodable messages are quarantined."""
     out = _output(spark, output, "relay")
-    sink = RelaySink(_cells(spark, data_dir), out)
+    cells = _cells(spark, data_dir)
+    sink = RelaySink(cells, out)
     stream = read_topic(spark, result_topic(data_dir), start_offset)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
     query = with_trigger(writer, trigger).start()
     if trigger == "available":
         finish(query)
+        cells.unpersist()
     return read_batches(spark, sink.feed_dir, FEED_SCHEMA)
 
 
@@ -200,10 +202,12 @@ def stream_latest(
 ) -> DataFrame:
     """The newest-records table after the result topic has been read."""
     out = _output(spark, output, "latest")
-    sink = LatestSnapshotSink(_cells(spark, data_dir), f"{out}/snapshots", int(n))
+    cells = _cells(spark, data_dir)
+    sink = LatestSnapshotSink(cells, f"{out}/snapshots", int(n))
     stream = read_topic(spark, result_topic(data_dir), "earliest", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
     query = finish(with_trigger(writer, "available").start())
+    cells.unpersist()
     last = query.lastProgress
     batch_id = int(last["batchId"]) if last else -1
     if batch_id < 0:
