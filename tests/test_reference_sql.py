@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cellwatch.plans import detection, intake, records, streams
@@ -51,3 +53,15 @@ def test_matches_reference_sql(spark, sf001, name):
     got = job(spark, sf001).collect()
     want = duck(sf001).execute(sql).fetchall()
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    # the odd tables repeat rows and keys and hold extra nulls
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    job, sql = CASES[name]
+    assert_same(job(spark, odd).collect(), duck(odd).execute(sql).fetchall())
