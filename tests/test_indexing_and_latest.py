@@ -45,3 +45,12 @@ def test_latest_distinct_matches_brute_force(spark):
                 newest[rec] = max(off, newest.get(rec, -1))
         want = sorted(newest.values(), reverse=True)[:n]
         assert sorted(got, reverse=True) == want
+
+
+def test_row_index_window_is_partitioned(spark, sf001):
+    import os
+
+    feed = spark.read.parquet(os.path.join(sf001, "cdr_feed.parquet")).select("msg_offset")
+    plan = dense_index(feed, "msg_offset", rows_per_bucket=1000)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "hashpartitioning(_bucket" in plan
+    assert "SinglePartition" not in plan
