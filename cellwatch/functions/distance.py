@@ -19,9 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of centres a detector may have to be scored this way.
-MAX_INLINE_CENTRES = 4096
-
 # Centres compared in one projection.
 CENTRES_PER_STAGE = 24
 
@@ -69,10 +66,6 @@ def with_nearest(
 
     ``error`` is the smallest squared distance; null when there are no centres.
     """
-    if len(centres) > MAX_INLINE_CENTRES:
-        raise ValueError(
-            f"{len(centres)} centres exceed the limit of {MAX_INLINE_CENTRES}; use a detector with a smaller k"
-        )
     t, h = f"`{total}`", f"`{hour}`"
     ordered = sorted(centres)
     if not ordered:

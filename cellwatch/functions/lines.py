@@ -27,7 +27,7 @@ from cellwatch.schema import CDR_FIELDS, CHANNELS
 
 # A finite decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent.  Possessive quantifiers never backtrack.
-DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+$"
+DECIMAL_PATTERN = r"^[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 REJECT_REASONS = ("blank", "field_count", "no_time", "not_a_number")
 
@@ -41,6 +41,18 @@ def first_line(value: str | Column = "value") -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def is_whole(text: Column) -> Column:
+    """Whether a decimal number, as written, has no fraction: exact for any
+    number of digits, unlike a test of the rounded double."""
+    mantissa = F.regexp_extract(text, r"\A[^eE]*+", 0)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("bigint"), F.lit(0))
+    fraction = F.rtrim(F.when(mantissa.contains("."), F.substring_index(mantissa, ".", -1)).otherwise(""), F.lit("0"))
+    units = F.substring_index(mantissa, ".", 1)
+    zeros = F.when(fraction == "", F.length(units) - F.length(F.rtrim(units, F.lit("0")))).otherwise(0)
+    scaled = F.length(fraction) - zeros <= exponent
+    return text.rlike(r"\A[+-]?[0-9]++\z") | scaled | ~mantissa.rlike("[1-9]")
+
+
 def split_fields(line: Column) -> Column:
     """Split on tabs, keeping empty fields (including a trailing one)."""
     return F.split(line, "\t", -1)
@@ -73,14 +85,17 @@ def classify_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
             F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).alias(f"_d{i}"),
         ]
         if name == "time_ms":
+            staged.append(F.when(t.rlike(DECIMAL_PATTERN), is_whole(t)).alias(f"_w{i}"))
             as_long = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)")).try_cast("bigint")
             staged.append(as_long.alias("_long"))
+        elif name not in CHANNELS:
+            staged.append(F.when(t.rlike(DECIMAL_PATTERN), is_whole(t)).alias(f"_w{i}"))
     d = c.select(*keep, "_line", "_n", "_t1", *staged)
     checks = []
     for i, name in enumerate(CDR_FIELDS):
         e, nan, x = F.col(f"_e{i}"), F.col(f"_nan{i}"), F.col(f"_d{i}")
         finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-        whole = finite & (F.rint(x) == x)
+        whole = finite if name in CHANNELS else finite & F.col(f"_w{i}")
         if name == "time_ms":
             ok, value = whole & F.col("_long").isNotNull(), F.col("_long")
         elif name in CHANNELS:

@@ -46,14 +46,14 @@ def _as_whole(raw: Column, type_name: str) -> Column:
     return F.when(plain, raw.try_cast(type_name)).otherwise(F.when(whole, d.cast(type_name)))
 
 
-def _boolean_token(raw: Column, value: Column, key: str) -> Column:
-    # A JSON string "true" must not pass for the boolean true.
-    quoted = value.contains(f'"{key}":"') | value.contains(f'"{key}": "')
-    return (
-        F.when(quoted, F.lit(None).cast("boolean"))
-        .when(raw == "true", F.lit(True))
-        .when(raw == "false", F.lit(False))
-    )
+def json_tokens(value: str | Column = "value", schema: T.StructType = SCORED_SCHEMA) -> Column:
+    """Parse a JSON value by token: numbers as doubles and booleans as such.
+
+    A field is null unless its token has that kind, so the string "625" does not
+    pass for a number nor "true" for a boolean.
+    """
+    kinds = [(f.name, f.dataType if isinstance(f.dataType, (T.BooleanType, T.StringType)) else T.DoubleType()) for f in schema.fields]
+    return F.from_json(value, T.StructType([T.StructField(name, kind) for name, kind in kinds]))
 
 
 def json_text_fields(value: str | Column = "value", schema: T.StructType = SCORED_SCHEMA) -> Column:
@@ -70,8 +70,9 @@ def json_text_fields(value: str | Column = "value", schema: T.StructType = SCORE
     return F.from_json(v, text_schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
 
 
-def typed_record(parsed: Column, value: Column, schema: T.StructType = SCORED_SCHEMA) -> Column:
-    """Typed struct from :func:`json_text_fields` output; null when not an object.
+def typed_record(parsed: Column, tokens: Column, schema: T.StructType = SCORED_SCHEMA) -> Column:
+    """Typed struct from the outputs of :func:`json_text_fields` and
+    :func:`json_tokens`; null when not an object.
 
     Keys are case-sensitive.  Integer fields accept numbers with a zero
     fraction (625.0), the bare token NaN reads as NaN, and booleans must be JSON
@@ -80,7 +81,10 @@ def typed_record(parsed: Column, value: Column, schema: T.StructType = SCORED_SC
     """
     typed = []
     for field in schema.fields:
-        raw = parsed.getField(field.name)
+        token = tokens.getField(field.name)
+        text = parsed.getField(field.name)
+        # a string such as "NaN" can pass for a double, but is no number
+        raw = F.when(token.isNotNull() & text.rlike(r'\A[-0-9"]'), text)
         dt = field.dataType
         if isinstance(dt, T.LongType):
             conv = _as_whole(raw, "bigint")
@@ -89,9 +93,9 @@ def typed_record(parsed: Column, value: Column, schema: T.StructType = SCORED_SC
         elif isinstance(dt, T.DoubleType):
             conv = _as_double(raw)
         elif isinstance(dt, T.BooleanType):
-            conv = _boolean_token(raw, value, field.name)
+            conv = token
         else:
-            conv = raw.cast(dt)
+            conv = text.cast(dt)
         typed.append(conv.alias(field.name))
     is_object = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
     return F.when(is_object, F.struct(*typed))
@@ -118,8 +122,8 @@ def decode_records(df: DataFrame, value_col: str = "value", out: str = "rec") ->
     The JSON text is parsed once in its own projection; the conversions read
     the parsed fields in the next one.
     """
-    parsed = df.withColumn("_json", json_text_fields(value_col))
-    rec = typed_record(F.col("_json"), F.col(value_col))
+    parsed = df.withColumns({"_json": json_text_fields(value_col), "_tokens": json_tokens(value_col)})
+    rec = typed_record(F.col("_json"), F.col("_tokens"))
     # _json is named twice below, so the optimizer keeps the parse in its own
     # projection instead of copying it into every conversion.
-    return parsed.withColumn(out, F.when(F.col("_json").isNotNull() | F.col("_json").isNull(), rec)).drop("_json")
+    return parsed.withColumn(out, F.when(F.col("_json").isNotNull() | F.col("_json").isNull(), rec)).drop("_json", "_tokens")

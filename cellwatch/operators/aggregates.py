@@ -13,15 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def anomaly_count(flag: str = "is_anomaly") -> Column:
-    """Rows flagged true; null when no row of the group has a verdict."""
-    return F.when(F.count(F.col(flag)) > 0, F.count_if(F.col(flag))).cast("bigint")
+def verdict_summary(scored: DataFrame, by: Sequence[str | Column], extra: Sequence[Column] = (), judged: bool = True) -> DataFrame:
+    """rows and anomalies per group, plus any extra aggregates.
 
-
-def verdict_summary(scored: DataFrame, by: Sequence[str | Column], extra: Sequence[Column] = ()) -> DataFrame:
-    """rows and anomalies per group, plus any extra aggregates."""
-    return scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        anomaly_count().alias("anomalies"),
-        *extra,
-    )
+    ``judged`` is false for a detector without a threshold: its counts are null.
+    """
+    anomalies = F.count_if(F.col("is_anomaly")) if judged else F.lit(None)
+    return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), anomalies.cast("bigint").alias("anomalies"), *extra)

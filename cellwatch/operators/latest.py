@@ -3,9 +3,10 @@
 Scanning rows from the newest offset down, the first delivery met of each
 record is its newest one.  The n newest distinct records therefore lie among
 the m newest rows as soon as those hold n distinct records.  The operator takes
-the m newest rows (a per-task top-m and one merge, never a full sort or a
-shuffle of the table), keeps each record's newest delivery among them, and
-doubles m until n distinct records are found or the table is exhausted.
+the m newest rows (a per-task top-m and one merge of few rows) and keeps each
+record's newest delivery among them.  Only if those hold fewer than n records,
+because some repeat very often, is the newest row of every record found by a
+distributed aggregate.  Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ def latest_distinct(df: DataFrame, key: str, order: str, n: int, start: int | No
     """
     n = int(n)
     keyed = df.where(F.col(key).isNotNull())
-    m = max(start or 2 * n, 1)
-    while True:
-        top = newest_rows(keyed, order, m)
-        stats = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("keys")).first()
-        if stats["keys"] >= n or stats["rows"] < m:
-            return newest_rows(_first_per_key(top, key, order), order, n)
-        m *= 4
+    m = max(start or 16 * n, 1)
+    top = newest_rows(keyed, order, m)
+    stats = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("keys")).first()
+    if stats["keys"] >= n or stats["rows"] < m:
+        return newest_rows(_first_per_key(top, key, order), order, n)
+    newest = keyed.groupBy(key).agg(F.max_by(F.struct(*df.columns), order).alias("_row")).select("_row.*")
+    return newest_rows(newest, order, n)

@@ -7,7 +7,7 @@ stage with no shuffle, on batch and streaming input alike.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,38 +44,16 @@ def score_records(df: DataFrame, detector: Detector, threshold=SAVED) -> DataFra
     return score(with_features(df), detector, threshold)
 
 
-def score_many(
-    df: DataFrame,
-    detectors: Sequence[Detector],
-    keep: Sequence[str] = (),
-    applies: dict[int, Column] | None = None,
-) -> DataFrame:
-    """Score rows against several detectors.
+def summarise_each(df: DataFrame, detectors: Sequence[Detector], summary: Callable[[Detector, Column], dict[str, Column]]) -> DataFrame:
+    """One row per detector: model_id and its ``summary`` over all rows.
 
-    Returns one row per (input row, detector) with ``model_id``, ``error`` and
-    ``is_anomaly`` plus the ``keep`` columns.  ``applies`` optionally limits a
-    detector to rows where its condition holds (pushed into the scan where it
-    can be).  Each detector is one branch of a union, so every branch compiles
-    to a small code-generated stage; aggregations above the union combine
-    partial results inside each task.
+    ``summary`` maps a detector and its error column to named aggregates.  Every
+    row is read and scored against all detectors in one pass; the single row of
+    aggregates is then turned into one row per detector.
     """
-    applies = applies or {}
-    if not detectors:
-        raise ValueError("no detectors to score with")
-    parts = []
-    for d in detectors:
-        cond = applies.get(d.model_id)
-        rows = df if cond is None else df.where(cond)
-        scored = score(rows, d)
-        parts.append(
-            scored.select(
-                *keep,
-                F.lit(d.model_id).cast("bigint").alias("model_id"),
-                F.col("error"),
-                F.col("is_anomaly"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    staged = df
+    for i, detector in enumerate(detectors):
+        staged = with_nearest(staged, detector.centres, f"_nearest{i}")
+    found = [F.struct(*[c.alias(n) for n, c in summary(d, F.col(f"_nearest{i}.error")).items()]).alias(f"d{i}") for i, d in enumerate(detectors)]
+    each = [F.struct(F.lit(d.model_id).cast("bigint").alias("model_id"), F.col(f"d{i}.*")) for i, d in enumerate(detectors)]
+    return staged.agg(*found).select(F.explode(F.array(*each)).alias("d")).select("d.*")

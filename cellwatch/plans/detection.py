@@ -9,33 +9,39 @@ row against every detector in the same pass instead of re-reading the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.features import with_features
 from cellwatch.functions.messages import encode_scored, geojson_point
 from cellwatch.functions.time import utc_day
-from cellwatch.operators.aggregates import anomaly_count, verdict_summary
+from cellwatch.operators.aggregates import verdict_summary
 from cellwatch.operators.location import attach_location, locations_for_join
-from cellwatch.operators.scoring import SAVED, score_many, score_records
+from cellwatch.operators.scoring import SAVED, score_records, summarise_each
 from cellwatch.plans.oracle_sql import FEATURE_ROWS, LATEST_DETECTOR, SCORED_ROWS, UNIQUE_CELLS
 from cellwatch.schema import CDR_FIELDS, CHANNELS
 from cellwatch.session import run_folder
 from cellwatch.sources import tables
 from cellwatch.sources.cdr_files import day_file_name
-from cellwatch.sources.detectors import DetectorCatalog, save_detector as write_detector
+from cellwatch.sources.detectors import Detector, DetectorCatalog, save_detector as write_detector
 
 SCORED_COLUMNS = (*CDR_FIELDS, "source_file", "total", "hour", "cluster", "error", "is_anomaly")
 DEFAULT_SWEEP = (10_000.0, 20_000.0, 50_000.0, 100_000.0, 200_000.0, 500_000.0)
 
 
-def _scored(spark: SparkSession, data_dir: str, model_id: int | None, threshold=SAVED) -> DataFrame:
-    detector = DetectorCatalog.from_tables(spark, data_dir).fetch(model_id)
+def _scored(spark: SparkSession, data_dir: str, model_id: int | None, threshold=SAVED, store: str | None = None) -> DataFrame:
+    detector = DetectorCatalog.open(spark, data_dir, store).fetch(model_id)
     return score_records(tables.cdr_records(spark, data_dir), detector, threshold)
 
 
+def _summary(spark: SparkSession, data_dir: str, model_id: int | None, by: list, extra: Column) -> DataFrame:
+    detector = DetectorCatalog.from_tables(spark, data_dir).fetch(model_id)
+    scored = score_records(tables.cdr_records(spark, data_dir), detector)
+    return verdict_summary(scored, by, [extra], judged=detector.threshold is not None)
+
+
 # --- per-row scoring -------------------------------------------------------
 
 SCORED_RECORDS_SQL = f"""WITH {SCORED_ROWS.strip()}
@@ -44,9 +50,10 @@ SELECT square_id, time_ms, country, sms_in, sms_out, call_in, call_out, internet
 FROM scored"""
 
 
-def score_cdr_batch(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Nearest centre, squared distance and verdict for every CDR row with a time."""
-    return _scored(spark, data_dir, model_id).select(*SCORED_COLUMNS)
+def score_cdr_batch(spark: SparkSession, data_dir: str, model_id: int | None = None, store: str | None = None) -> DataFrame:
+    """Nearest centre, squared distance and verdict for every CDR row with a time,
+    by a detector of the stored tables or of a detector ``store``."""
+    return _scored(spark, data_dir, model_id, store=store).select(*SCORED_COLUMNS)
 
 
 NEAREST_CLUSTER_SQL = f"""WITH {SCORED_ROWS.strip()}
@@ -146,8 +153,7 @@ FROM scored GROUP BY 1"""
 
 def anomalies_by_day(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """Scored and anomalous rows per UTC day of the record's time."""
-    scored = _scored(spark, data_dir, model_id)
-    return verdict_summary(scored, [utc_day("time_ms").alias("day")], [F.max("error").alias("max_error")])
+    return _summary(spark, data_dir, model_id, [utc_day("time_ms").alias("day")], F.max("error").alias("max_error"))
 
 
 ANOMALIES_PER_HOUR_SQL = f"""WITH {SCORED_ROWS.strip()}
@@ -159,8 +165,7 @@ FROM scored GROUP BY hour"""
 
 def anomalies_by_hour(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """Scored and anomalous rows and the mean score per UTC hour of day."""
-    scored = _scored(spark, data_dir, model_id)
-    return verdict_summary(scored, ["hour"], [F.avg("error").alias("mean_error")])
+    return _summary(spark, data_dir, model_id, ["hour"], F.avg("error").alias("mean_error"))
 
 
 ANOMALIES_PER_CELL_SQL = f"""WITH {SCORED_ROWS.strip()}, {UNIQUE_CELLS},
@@ -176,8 +181,7 @@ FROM per_cell p LEFT JOIN cells c ON p.square_id = c.square_id"""
 
 def anomalies_by_cell(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """Scored and anomalous rows per grid cell, with the cell's location."""
-    scored = _scored(spark, data_dir, model_id)
-    per_cell = verdict_summary(scored, ["square_id"], [F.max("error").alias("max_error")])
+    per_cell = _summary(spark, data_dir, model_id, ["square_id"], F.max("error").alias("max_error"))
     return attach_location(per_cell, tables.grid_cells(spark, data_dir))
 
 
@@ -231,53 +235,20 @@ def anomaly_map_export(spark: SparkSession, data_dir: str, model_id: int | None
 # --- all detectors at once -------------------------------------------------
 
 
-# Detectors scored in one pass over the records.  More detectors run as
-# several passes whose per-detector summaries (one row each) are gathered.
-DETECTORS_PER_PASS = 16
-
-
 def _per_detector(
-    spark: SparkSession,
-    data_dir: str,
-    aggs: Sequence,
-    training_only: bool = False,
-    per_pass: int | None = None,
+    spark: SparkSession, data_dir: str, summary: Callable[[Detector, Column], dict[str, Column]], training_only: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Per-detector aggregates of every row's score, and the detector table.
+    """Per-detector summaries of every row's score, and the detector table.
 
-    Each pass scores the rows against a group of detectors (one union branch
-    per detector, each a single code-generated stage) and aggregates by
-    model_id with map-side combining.  ``training_only`` limits each detector
-    to the rows of its training-day file; the file filter reaches the scan.
+    The records are read once, however many detectors there are.
+    ``training_only`` reads only files that some detector was fitted on.
     """
     catalog = DetectorCatalog.from_tables(spark, data_dir)
-    detectors = catalog.fetch_all()
+    detectors = catalog.fetch_all() or [Detector()]  # a nameless one matches no row of the table
     records = tables.cdr_records(spark, data_dir)
-
-    def summary(group) -> DataFrame:
-        rows, applies = records, None
-        if training_only:
-            files = {d.model_id: day_file_name(d.training_day) for d in group}
-            rows = rows.where(F.col("source_file").isin(sorted(set(files.values()))))
-            applies = {mid: F.col("source_file") == F.lit(f) for mid, f in files.items()}
-        return score_many(with_features(rows), group, applies=applies).groupBy("model_id").agg(*aggs)
-
-    if not detectors:
-        empty = records.select(
-            F.lit(None).cast("bigint").alias("model_id"),
-            F.lit(None).cast("double").alias("error"),
-            F.lit(None).cast("boolean").alias("is_anomaly"),
-        ).where(F.lit(False))
-        return empty.groupBy("model_id").agg(*aggs), catalog.models
-    size = per_pass or DETECTORS_PER_PASS
-    groups = [detectors[i : i + size] for i in range(0, len(detectors), size)]
-    if len(groups) == 1:
-        return summary(detectors), catalog.models
-    first = summary(groups[0])
-    gathered = first.collect()
-    for group in groups[1:]:
-        gathered += summary(group).collect()
-    return spark.createDataFrame(gathered, first.schema), catalog.models
+    if training_only:
+        records = records.where(F.col("source_file").isin(sorted({day_file_name(d.training_day) for d in detectors if d.training_day})))
+    return summarise_each(with_features(records), detectors, summary), catalog.models
 
 
 def _per_detector_sql(where: str, select: str) -> str:
@@ -303,7 +274,7 @@ FROM detector_models m LEFT JOIN dist d ON d.model_id = m.model_id GROUP BY m.mo
 
 def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored detector's cost: the sum of squared distances of all rows."""
-    per, models = _per_detector(spark, data_dir, [F.count(F.lit(1)).alias("rows"), F.sum("error").alias("cost")])
+    per, models = _per_detector(spark, data_dir, lambda _, error: {"rows": F.count(F.lit(1)), "cost": F.sum(error)})
     return (
         models.select("model_id")
         .join(per, "model_id", "left")
@@ -327,13 +298,12 @@ FROM detector_models m LEFT JOIN per p ON p.model_id = m.model_id LEFT JOIN ncen
 
 def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, rows, anomalies, cost and largest score of every detector."""
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        anomaly_count().alias("anomalies"),
-        F.sum("error").alias("cost"),
-        F.max("error").alias("max_error"),
-    ]
-    per, models = _per_detector(spark, data_dir, aggs)
+
+    def summary(detector: Detector, error: Column) -> dict[str, Column]:
+        anomalies = F.lit(None).cast("bigint") if detector.threshold is None else F.count_if(error > F.lit(detector.threshold))
+        return {"rows": F.count(F.lit(1)), "anomalies": anomalies, "cost": F.sum(error), "max_error": F.max(error)}
+
+    per, models = _per_detector(spark, data_dir, summary)
     catalog = DetectorCatalog.from_tables(spark, data_dir)
     centres = catalog.centres.groupBy("model_id").agg(F.count(F.lit(1)).alias("centres"))
     return (
@@ -360,8 +330,12 @@ FROM detector_models m LEFT JOIN dist d ON d.model_id = m.model_id GROUP BY m.mo
 
 def max_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest score among each detector's training-day rows."""
-    aggs = [F.count(F.lit(1)).alias("rows"), F.max("error").alias("max_error")]
-    per, models = _per_detector(spark, data_dir, aggs, training_only=True)
+
+    def summary(detector: Detector, error: Column) -> dict[str, Column]:
+        own = F.col("source_file") == F.lit(day_file_name(detector.training_day) if detector.training_day else None)
+        return {"rows": F.count_if(own), "max_error": F.max(F.when(own, error))}
+
+    per, models = _per_detector(spark, data_dir, summary, training_only=True)
     return (
         models.select("model_id")
         .join(per, "model_id", "left")
@@ -387,13 +361,9 @@ def load_detector(spark: SparkSession, data_dir: str, model_id: int | None = Non
 def save_detector(
     spark: SparkSession, data_dir: str, model_id: int | None = None, store: str | None = None
 ) -> DataFrame:
-    """Copy a stored detector into a detector store and load it back.
-
-    The detector is saved twice to show that a repeated model_id replaces its
-    rows rather than adding to them.
-    """
+    """Copy a stored detector into a detector store and load it back; a repeated
+    model_id replaces its rows."""
     detector = DetectorCatalog.from_tables(spark, data_dir).fetch(model_id)
     target = store or run_folder(spark, "detector-store")
     write_detector(spark, target, detector)
-    write_detector(spark, target, detector)
     return DetectorCatalog.from_store(spark, target).centre_table(detector.model_id)

@@ -21,7 +21,7 @@ from cellwatch.schema import FEED_SCHEMA, SCORED_FIELDS, SCORED_SCHEMA
 from cellwatch.session import run_folder
 from cellwatch.sources import tables
 from cellwatch.sources.detectors import DetectorCatalog
-from cellwatch.sources.topics import RECORD_TOPIC, RESULT_TOPIC, Topic, read_topic
+from cellwatch.sources.topics import RECORD_TOPIC, RESULT_TOPIC, Topic, fixed_start, read_topic
 from cellwatch.streaming.feed import LatestSnapshotSink, RelaySink
 from cellwatch.streaming.runner import finish, read_batches, with_trigger
 from cellwatch.streaming.score_feed import ScoreFeedSink, score_lines
@@ -77,17 +77,21 @@ def run_score_feed(
     output: str | None = None,
     trigger: str = "available",
     results: Topic | None = None,
+    store: str | None = None,
+    records: Topic | None = None,
 ) -> ScoreFeedSink:
     """Score the record topic with a detector loaded once, before the stream starts.
 
     With ``trigger="available"`` the call returns when the available input is
     processed.  With an interval the query keeps running and is found in
-    ``spark.streams.active``; the returned sink names its output folders.
+    ``spark.streams.active``; the returned sink names its output folders.  The
+    detector comes from ``store`` if given, and messages from the topic
+    ``records`` and to the topic ``results``.
     """
-    detector = DetectorCatalog.from_tables(spark, data_dir).fetch(model_id)
+    detector = DetectorCatalog.open(spark, data_dir, store).fetch(model_id)
     out = _output(spark, output, "score-feed")
     sink = ScoreFeedSink(detector, out, results)
-    lines = read_topic(spark, record_topic(data_dir), "earliest")
+    lines = read_topic(spark, records or record_topic(data_dir), "earliest")
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
     query = with_trigger(writer, trigger).start()
     if trigger == "available":
@@ -154,11 +158,12 @@ def consume_cdr_topic(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def consume_results_topic(
-    spark: SparkSession, data_dir: str, start_offset: int | str = "earliest", output: str | None = None
+    spark: SparkSession, data_dir: str, start_offset: int | str = "earliest", output: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Result messages from ``start_offset`` ("earliest", "latest" or an offset)."""
     out = _output(spark, output, "consume-results")
-    stream = read_topic(spark, result_topic(data_dir), start_offset)
+    topic = topic or result_topic(data_dir)
+    stream = read_topic(spark, topic, fixed_start(spark, topic, start_offset, out))
     writer = (
         stream.writeStream.format("parquet")
         .option("path", f"{out}/messages")
@@ -179,12 +184,14 @@ def relay_result_feed(
     start_offset: int | str = "earliest",
     output: str | None = None,
     trigger: str = "available",
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Feed records of the result topic; undecodable messages are quarantined."""
     out = _output(spark, output, "relay")
     cells = _cells(spark, data_dir)
     sink = RelaySink(cells, out)
-    stream = read_topic(spark, result_topic(data_dir), start_offset)
+    topic = topic or result_topic(data_dir)
+    stream = read_topic(spark, topic, fixed_start(spark, topic, start_offset, out))
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
     query = with_trigger(writer, trigger).start()
     if trigger == "available":
@@ -199,17 +206,22 @@ def stream_latest(
     n: int = 7,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: str = "available",
+    topic: Topic | None = None,
 ) -> DataFrame:
-    """The newest-records table after the result topic has been read."""
+    """The newest-records table of the result topic.
+
+    With an interval as ``trigger`` the query keeps the table up to date, and
+    the result is its state when called; call again with the same ``output``
+    and ``trigger="available"``, or read the newest snapshot, for later states.
+    """
     out = _output(spark, output, "latest")
     cells = _cells(spark, data_dir)
     sink = LatestSnapshotSink(cells, f"{out}/snapshots", int(n))
-    stream = read_topic(spark, result_topic(data_dir), "earliest", max_files_per_trigger)
+    stream = read_topic(spark, topic or result_topic(data_dir), "earliest", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
-    query = finish(with_trigger(writer, "available").start())
-    cells.unpersist()
-    last = query.lastProgress
-    batch_id = int(last["batchId"]) if last else -1
-    if batch_id < 0:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return sink.snapshot(spark, batch_id).orderBy(F.col("msg_offset").desc())
+    query = with_trigger(writer, trigger).start()
+    if trigger == "available":
+        finish(query)
+        cells.unpersist()
+    return sink.newest(spark).orderBy(F.col("msg_offset").desc())

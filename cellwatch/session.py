@@ -40,8 +40,8 @@ def build_session(master: str | None = None, app_name: str = "cellwatch", **conf
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a private
-    folder is made and registered as the checkpoint folder, so that
+    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a cluster
+    raises an error; in local mode a private folder is made and registered as the checkpoint folder, so that
     ``DataFrame.checkpoint`` works as well.
     """
     conf_dir = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
@@ -51,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             conf_dir = None
     if not conf_dir:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         conf_dir = tempfile.mkdtemp(prefix="cellwatch-")
         try:
             spark.conf.set(_CHECKPOINT_KEY, conf_dir)

@@ -8,8 +8,7 @@ per centre that also carries the detector's settings.  A save writes detector
 and centres in one step and replaces the partition of a repeated model_id.
 
 A detector's centres are few (at most k), so :meth:`DetectorCatalog.fetch`
-brings them to the driver once, after checking their number, and scoring ships
-them to the executors inside the scoring expression.
+brings them to the driver once, and scoring ships them to the executors inside the scoring expression.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwatch.functions.distance import MAX_INLINE_CENTRES
 from cellwatch.sources import tables
 
 MODEL_COLUMNS = ("model_id", "trained_at", "training_day", "k", "max_iter", "threshold")
@@ -75,6 +73,11 @@ class DetectorCatalog:
         centres = tables.model_centres(spark, data_dir).select(*CENTRE_COLUMNS)
         return cls(models, centres.dropDuplicates(["model_id", "cluster"]))
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, store: str | None = None) -> "DetectorCatalog":
+        """The detectors of ``store``, or without one those of the stored tables."""
+        return cls.from_store(spark, store) if store else cls.from_tables(spark, data_dir)
+
     @classmethod
     def from_store(cls, spark: SparkSession, store: str) -> "DetectorCatalog":
         rows = spark.read.schema(STORE_SCHEMA).parquet(store)
@@ -120,19 +123,13 @@ class DetectorCatalog:
         rows = (
             self.centres.where(F.col("model_id") == F.lit(mid))
             .select("cluster", "total", "hour")
-            .limit(MAX_INLINE_CENTRES + 1)
             .collect()
         )
-        if len(rows) > MAX_INLINE_CENTRES:
-            raise ValueError(f"detector {mid} has more than {MAX_INLINE_CENTRES} centres")
         centres = tuple(sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows))
         return _detector(settings, centres)
 
-    def fetch_all(self, max_centres: int = 1_000_000) -> list[Detector]:
-        """Every detector with its centres, checked against ``max_centres``."""
-        n = self.centres.count()
-        if n > max_centres:
-            raise ValueError(f"{n} stored centres exceed the limit of {max_centres}")
+    def fetch_all(self) -> list[Detector]:
+        """Every detector with its centres (k rows each)."""
         grouped: dict[int, list[tuple[int, float, float]]] = {}
         for r in self.centres.select("model_id", "cluster", "total", "hour").collect():
             grouped.setdefault(int(r[0]), []).append((int(r[1]), float(r[2]), float(r[3])))
@@ -163,8 +160,6 @@ def save_detector(spark: SparkSession, store: str, detector: Detector) -> None:
     """
     if detector.model_id is None:
         raise ValueError("a stored detector needs a model_id")
-    if len(detector.centres) > MAX_INLINE_CENTRES:
-        raise ValueError(f"more than {MAX_INLINE_CENTRES} centres")
     settings = (
         detector.trained_at or _dt.datetime.now(_dt.timezone.utc),
         detector.training_day,

@@ -37,7 +37,7 @@ def kafka_reader_options(topic: Topic, starting: str | dict = "earliest") -> dic
         "kafka.bootstrap.servers": topic.servers or "",
         "subscribe": topic.name,
         "startingOffsets": start,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",  # messages that expired unread are an error, not a gap
     }
 
 
@@ -62,6 +62,20 @@ def newest_offset(spark: SparkSession, topic: Topic) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def fixed_start(spark: SparkSession, topic: Topic, start: str | int, folder: str) -> str | int:
+    """The offset that ``start`` meant when the query in ``folder`` first ran.
+
+    "latest" is worked out once and kept beside the checkpoint, so messages that
+    arrive while the query is stopped are delivered after its restart.  Kafka's
+    source keeps its own starting offsets in the checkpoint.
+    """
+    if start != "latest" or topic.servers:
+        return start
+    kept = f"{folder}/start-offset"
+    spark.createDataFrame([(newest_offset(spark, topic),)], "msg_offset bigint").write.mode("ignore").parquet(kept)
+    return spark.read.parquet(kept).first()[0]
+
+
 def read_topic(
     spark: SparkSession,
     topic: Topic,

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellwatch.operators.feed import FEED_COLUMNS, feed_records, quarantined
 from cellwatch.operators.latest import latest_distinct
@@ -57,6 +59,12 @@ class LatestSnapshotSink:
     def snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return read_batches(spark, batch_path(self.output, batch_id), FEED_SCHEMA)
 
+    def newest(self, spark: SparkSession) -> DataFrame:
+        """The last snapshot written, by this run or an earlier one."""
+        numbered = T.StructType([*FEED_SCHEMA.fields, T.StructField("batch_id", T.IntegerType())])
+        last = read_batches(spark, self.output, numbered).agg(F.max("batch_id")).first()[0]
+        return spark.createDataFrame([], FEED_SCHEMA) if last is None else self.snapshot(spark, last)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = feed_records(batch.select("msg_offset", "value"), self.cells)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from cellwatch.functions.features import with_features
-from cellwatch.operators.scoring import score, score_many
-from cellwatch.sources.detectors import Detector
+from cellwatch.operators.aggregates import verdict_summary
+from cellwatch.operators.scoring import score, summarise_each
+from cellwatch.sources.detectors import Detector, DetectorCatalog, save_detector
 
 
 def _brute(total, hour, centres):
@@ -56,26 +60,35 @@ def test_scoring_plan_has_no_exchange_or_python(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_score_many_matches_single(spark):
+def test_all_detectors_are_scored_in_one_scan(spark, sf001):
+    from cellwatch.plans import detection
+
+    for job in (detection.compare_detectors, detection.clustering_cost, detection.max_threshold):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        scans = [line for line in plan.splitlines() if "Relation" in line and "internet" in line]
+        assert len(scans) == 1
+
+
+def test_summaries_of_each_detector_match_single_scores(spark):
     df = spark.createDataFrame([(float(t), h) for t in range(0, 300, 7) for h in (0, 6, 12, 23)], "total double, hour int")
     a = Detector(model_id=1, centres=((0, 20.0, 6.0), (1, 20.0, 18.0)), threshold=50.0)
     b = Detector(model_id=2, centres=((0, 100.0, 12.0), (1, 250.0, 12.0)), threshold=None)
-    many = score_many(df, [a, b], keep=["total", "hour"]).collect()
-    assert len(many) == 2 * df.count()
+    got = {r["model_id"]: r["cost"] for r in summarise_each(df, [a, b], lambda d, error: {"cost": F.sum(error)}).collect()}
     for d in (a, b):
-        one = sorted((r["total"], r["hour"], r["error"]) for r in score(df, d).collect())
-        mine = sorted((r["total"], r["hour"], r["error"]) for r in many if r["model_id"] == d.model_id)
-        assert one == mine
+        assert got[d.model_id] == pytest.approx(sum(r["error"] for r in score(df, d).collect()))
 
 
-def test_detector_passes_give_the_same_summaries(spark, sf001, monkeypatch):
-    from cellwatch.plans import detection
+def test_detector_with_thousands_of_centres(spark, tmp_path):
+    centres = tuple((i, float(i), float(i % 24)) for i in range(5000))
+    save_detector(spark, str(tmp_path / "store"), Detector(model_id=7, centres=centres, threshold=1.0))
+    loaded = DetectorCatalog.from_store(spark, str(tmp_path / "store")).fetch(7)
+    rows = spark.createDataFrame([(4100.4, 20), (17.5, 3)], "total double, hour int")
+    for r in score(rows, loaded).collect():
+        want = min(((r["total"] - t) ** 2 + (r["hour"] - h) ** 2, c) for c, t, h in centres)
+        assert (r["error"], r["cluster"]) == pytest.approx(want)
+
 
-    one_pass = sorted(tuple(r) for r in detection.compare_detectors(spark, sf001).collect())
-    monkeypatch.setattr(detection, "DETECTORS_PER_PASS", 2)
-    several = sorted(tuple(r) for r in detection.compare_detectors(spark, sf001).collect())
-    assert len(one_pass) == len(several)
-    for a, b in zip(one_pass, several):
-        assert a[:4] == b[:4] and abs(a[4] - b[4]) <= 1e-9 * abs(a[4]) and a[5] == b[5]
-    training = sorted(tuple(r) for r in detection.max_threshold(spark, sf001).collect())
-    assert len(training) == len(one_pass)
+def test_a_threshold_without_centres_counts_no_anomalies(spark):
+    scored = score(spark.createDataFrame([(1.0, 2)], "total double, hour int"), Detector(model_id=1, threshold=5.0))
+    assert verdict_summary(scored, ["hour"]).first()["anomalies"] == 0
+    assert verdict_summary(scored, ["hour"], judged=False).first()["anomalies"] is None
