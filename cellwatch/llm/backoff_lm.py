@@ -5,7 +5,7 @@ c(previous, word) / c(previous) if that pair occurs at least ``MIN_PAIR_COUNT``
 times, else ``BACKOFF`` times its own share of all words.  A document's score is
 the mean logarithm over its words: low for text unlike the rest.
 
-The vocabulary is the ``VOCABULARY`` most frequent words; all others share one
+The vocabulary is the most frequent words, ``VOCABULARY`` at most; all others share one
 count and always back off.  Its size bounds what is broadcast.  A document first
 gets the score it has if every word backs off; its pairs, joined to the hashed
 table of pair counts, then add what each known pair gains.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwatch.llm.common import materialize
@@ -66,12 +66,23 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: dict[bytes, int], log
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(scores, pa.float64()), listed], ["doc_id", "n_words", "base", "pairs"])
 
 
+def frequent_words(counts: DataFrame, size: int) -> DataFrame:
+    """The most frequent words, ``size`` at most.
+
+    The cut is a count, found from how many words have each count, so nothing is
+    sorted but the few distinct counts; words tied below the cut stay out."""
+    ranked = counts.groupBy(F.col("n").alias("count")).agg(F.count("*").alias("words"))
+    reach = F.sum("words").over(Window.orderBy(F.desc("count")))
+    cut = ranked.withColumn("reach", reach).where(F.col("reach") <= size).agg(F.min("count")).first()[0]
+    return counts.where(F.col("n") >= cut) if cut else counts.limit(0)
+
+
 def score_texts(docs: DataFrame, vocabulary_size: int = VOCABULARY, min_pair_count: int = MIN_PAIR_COUNT) -> DataFrame:
     """doc_id, n_words, score and known_pairs of each document."""
     spark = docs.sparkSession
     counts = materialize(word_counts(docs), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 1
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary_size).collect()  # bounded by vocabulary_size
+    top = frequent_words(counts, vocabulary_size).collect()  # bounded by vocabulary_size
     rest = max(total - sum(r["n"] for r in top), 1)
     logs = np.log(np.array([*(r["n"] for r in top), rest], np.float64) / total)
     shared = spark.sparkContext.broadcast(({bytes(r["word"]): i for i, r in enumerate(top)}, logs))

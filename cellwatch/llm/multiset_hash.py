@@ -104,7 +104,7 @@ def beside_successor(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 100 * ranges)).first()[0]
-    splits = [-float("inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
+    splits = [-float("inf"), *sorted({float(c) for c in cuts or [0]}), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="position", outputCol="slot")
 
     def placed(rows: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def forest(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     while len(rest) > 1:
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
-            near = np.bitwise_count(rest ^ front[-1]) <= max_bits
+            near = np.bitwise_count((rest ^ front[-1]).view(np.uint64)) <= max_bits  # of a signed number it would count |x|
             start = front.pop()
             links += [(int(start), int(found)) for found in rest[near]]
             front += list(rest[near])
