@@ -44,11 +44,12 @@ def score_records(df: DataFrame, detector: Detector, threshold=SAVED) -> DataFra
     return score(with_features(df), detector, threshold)
 
 
-def summarise_each(df: DataFrame, detectors: Sequence[Detector], summary: Callable[[Detector, Column], dict[str, Column]]) -> DataFrame:
-    """One row per detector: model_id and its ``summary`` over all rows.
+def summarise_each(df: DataFrame, detectors: Sequence[Detector], summary: Callable[[Detector, Column], dict[str, Column]], by: Sequence[Column] = ()) -> DataFrame:
+    """One row per detector, and group if ``by`` is given: model_id and its
+    ``summary`` over all rows.
 
     ``summary`` maps a detector and its error column to named aggregates.  Every
-    row is read and scored against all detectors in one pass; the single row of
+    row is read and scored against all detectors in one pass; each row of
     aggregates is then turned into one row per detector.
     """
     staged = df
@@ -56,4 +57,6 @@ def summarise_each(df: DataFrame, detectors: Sequence[Detector], summary: Callab
         staged = with_nearest(staged, detector.centres, f"_nearest{i}")
     found = [F.struct(*[c.alias(n) for n, c in summary(d, F.col(f"_nearest{i}.error")).items()]).alias(f"d{i}") for i, d in enumerate(detectors)]
     each = [F.struct(F.lit(d.model_id).cast("bigint").alias("model_id"), F.col(f"d{i}.*")) for i, d in enumerate(detectors)]
-    return staged.agg(*found).select(F.explode(F.array(*each)).alias("d")).select("d.*")
+    grouped = staged.groupBy(*by).agg(*found)
+    groups = [c for c in grouped.columns if c not in {f"d{i}" for i in range(len(detectors))}]
+    return grouped.select(*groups, F.explode(F.array(*each)).alias("d")).select(*groups, "d.*")

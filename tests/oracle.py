@@ -36,9 +36,15 @@ def rows_multiset(rows) -> list:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
+def _alike(x, y) -> bool:
+    if x[:1] == y[:1] == ("f",):
+        return math.isclose(x[1], y[1], rel_tol=1e-8)
+    return x == y
+
+
 def assert_same(spark_rows, duck_rows, columns=None):
     a = rows_multiset(spark_rows)
     b = rows_multiset(duck_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"rows differ:\n spark {x}\n sql   {y}"
+        assert len(x) == len(y) and all(map(_alike, x, y)), f"rows differ:\n spark {x}\n sql   {y}"

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cellwatch.plans import detection, intake, records, streams
+from cellwatch.plans import detection, intake, monitoring, records, streams
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -34,6 +34,9 @@ CASES = {
     "clustering_cost": (detection.clustering_cost, detection.COST_PER_DETECTOR_SQL),
     "compare_detectors": (detection.compare_detectors, detection.DETECTOR_COMPARISON_SQL),
     "max_threshold": (detection.max_threshold, detection.TRAINING_MAX_SCORE_SQL),
+    "anomalies_by_country": (monitoring.anomalies_by_country, monitoring.ANOMALIES_PER_COUNTRY_SQL),
+    "late_records_by_file": (monitoring.late_records_by_file, monitoring.LATE_RECORDS_SQL),
+    "cell_hour_profile": (monitoring.cell_hour_profile, monitoring.CELL_HOURS_SQL),
     "parse_cdr_lines": (intake.parse_cdr_lines, intake.RAW_FIELDS_SQL),
     "row_index": (intake.row_index, intake.MESSAGE_POSITIONS_SQL),
     "coerce_fields": (intake.coerce_fields, intake.ACCEPTED_LINES_SQL),
