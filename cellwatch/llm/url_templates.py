@@ -81,6 +81,7 @@ def grow_templates(shapes: DataFrame) -> DataFrame:
         tree = tree.withColumn("template", F.concat("template", step)).drop("common", "segment")
         if level == 0:
             tree = tree.withColumn("branch", F.col("template"))
+        tree = materialize(tree, "url-tree")  # each level reads the tree three times
     deeper = F.when(F.size("segments") > TREE_DEPTH, "/**").otherwise("")
     return tree.withColumn("template", F.concat("template", deeper)).drop("segments")
 
@@ -117,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     urls = urls.withColumn("fit", match_rule(F.col("host"), F.col("path"), rules)).withColumn("shape", path_shape(F.col("path")))
     labelled, blocked = F.count("fit"), F.count_if(F.col("fit.verdict") == "block")
     shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("n"), labelled.alias("labelled"), blocked.alias("blocked"))
-    tree = materialize(grow_templates(shapes), "url-tree")
+    tree = grow_templates(materialize(shapes, "url-shapes"))
     known = materialize(tree.join(judge_templates(tree), ["host", "template"]).select("host", "shape", "template", "purity"), "url-templates")
     learned = F.when(F.col("purity") >= BLOCK_SHARE, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", learned)
