@@ -62,7 +62,14 @@ class BytePairEncoder:
             raise ValueError(f"the vocabulary has no token for the bytes {missing[:5]}")
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
+        self.end = max(self.token) + 1
         self.label = {rank: str(rank) for rank in self.token}
+        self.size = {rank: len(token) for token, rank in ranks.items()}
+        self.shorter: dict[int, int] = {}  # for each token, the longest token that it starts with
+        for token, rank in ranks.items():
+            starts = (token[:end] for end in range(len(token) - 1, 0, -1))
+            if (start := next((s for s in starts if s in ranks), None)) is not None:
+                self.shorter[rank] = ranks[start]
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
@@ -70,11 +77,13 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.pieces = PieceCodes(self)
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.split_into: dict[int, list[int]] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """Plain BPE: merge the adjacent pair of lowest rank until none is left."""
+    def merge(self, data: bytes, until: int = 1) -> list[int]:
+        """Plain BPE: merge the adjacent pair of lowest rank until none, or only
+        ``until`` parts, are left."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             ranked = [(self.ranks.get(a + b), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
             best = min((r for r in ranked if r[0] is not None), default=None)
             if best is None:
@@ -83,35 +92,57 @@ class BytePairEncoder:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def halves(self, rank: int) -> list[int]:
+        """The two tokens whose merge forms this one."""
+        if rank not in self.split_into:
+            self.split_into[rank] = self.merge(self.token[rank], until=2)
+        return self.split_into[rank]
+
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves these two tokens side by side."""
         known = self.pairs.get((left, right))
         if known is None:
             if len(self.pairs) >= KEPT_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self.merge(self.token[left] + self.token[right]) == [left, right]
+            known = self.pairs[left, right] = self.seam_holds(left, right)
         return known
 
+    def seam_holds(self, left: int, right: int) -> bool:
+        """Take the merges beside the seam back, latest first.  Each time, the two
+        tokens that then met must not have merged before what was taken back; of
+        equal ranks the one further left merges first."""
+        token, size = self.token, self.size
+        next_merge = self.end
+        while True:
+            if self.ranks.get(token[left] + token[right], next_merge) < next_merge:
+                return False
+            if size[left] > 1 and (left > right or size[right] == 1):
+                next_merge, left = left, self.halves(left)[1]
+            elif size[right] > 1:
+                next_merge, right = right + 1, self.halves(right)[0]
+            else:
+                return True
+
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         if piece in self.ranks:
             return (self.ranks[piece],)
-        options: list[list[int]] = [[] for _ in piece]  # tokens that start at each byte, longest last
+        size, shorter, pairs = self.size, self.shorter, self.pairs
+        longest = [0] * len(piece)  # the longest token that starts at each byte
         for last, rank in self.automaton.iter(piece.decode("latin-1")):
-            options[last + 1 - len(self.token[rank])].append(rank)
-        failed = bytearray(len(piece) + 1)
+            longest[last + 1 - size[rank]] = rank
+        failed: set[int] = set()
         path: list[int] = []
         at = 0
         while at < len(piece):
-            while options[at]:
-                rank = options[at].pop()
-                end = at + len(self.token[rank])
-                if not failed[end] and (not path or self.compatible(path[-1], rank)):
-                    path.append(rank)
-                    at = end
-                    break
-            else:
-                failed[at] = 1
-                at -= len(self.token[path.pop()])
+            rank = longest[at]
+            while at + size[rank] in failed or (path and not (pairs.get((path[-1], rank)) or self.compatible(path[-1], rank))):
+                while rank not in shorter:
+                    failed.add(at)
+                    rank = path.pop()
+                    at -= size[rank]
+                rank = shorter[rank]
+            path.append(rank)
+            at += size[rank]
         return tuple(path)
 
     def encode(self, text: str) -> list[int]:
