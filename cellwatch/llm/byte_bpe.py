@@ -35,7 +35,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # other marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_PIECES = 200_000  # encoded pieces a task remembers before it starts afresh
+KEPT_PIECES = 500_000  # encoded pieces a process remembers (about 130 MB) before it starts afresh
 KEPT_PAIRS = 500_000
 
 
@@ -64,7 +64,7 @@ class BytePairEncoder:
         self.token = {rank: token for token, rank in ranks.items()}
         self.end = max(self.token) + 1
         self.label = {rank: str(rank) for rank in self.token}
-        self.size = {rank: len(token) for token, rank in ranks.items()}
+        self.size = [len(self.token.get(rank, b"")) for rank in range(self.end)]
         self.shorter: dict[int, int] = {}  # for each token, the longest token that it starts with
         for token, rank in ranks.items():
             starts = (token[:end] for end in range(len(token) - 1, 0, -1))
