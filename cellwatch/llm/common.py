@@ -50,15 +50,19 @@ def held_out(doc_id: str | Column) -> Column:
     return F.coalesce(F.crc32(column.cast("string")) % 5 == 0, F.lit(False))
 
 
+def draw(key: str) -> Column:
+    """A number from 0 to 1 for each ``key``, the same in every run."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 11) / F.lit(float(1 << 53))
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, those whose hashed ``key`` comes first: the same
     rows in every run, whatever the partitioning.
 
     Rows far beyond the limit are filtered out by their hash before the rest is
     sorted, so no task receives more as the table grows."""
-    place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 11) / F.lit(float(1 << 53))
     share = min(1.0, 1.5 * limit / max(rows.count(), 1))
-    return rows.where(place <= share).orderBy(place, F.col(key)).limit(limit)
+    return rows.where(draw(key) <= share).orderBy(draw(key), F.col(key)).limit(limit)
 
 
 def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:

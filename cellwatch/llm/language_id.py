@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwatch.llm.common import held_out
+from cellwatch.llm.common import draw, held_out
 from cellwatch.sources.tables import read_table
 
 BUCKET_BITS = 14
@@ -105,13 +105,26 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, languag
     return LanguageModel(languages, (embedding @ weights).astype(np.float64))
 
 
+def sample_languages(known: DataFrame, rows_per_language: int) -> DataFrame:
+    """At most ``rows_per_language`` ids of each language: doc_id, known_lang and
+    place, from 1 on.
+
+    A frequent language is thinned by hashed id before its rows are ranked, so its
+    task gets no more of them as the table grows."""
+    share = 1.5 * rows_per_language / F.count("*")
+    shares = F.broadcast(known.groupBy("lang").agg(share.alias("share")))  # a row per language, as the model has
+    thinned = known.join(shares, "lang").where(draw("doc_id") <= F.col("share"))
+    ids = thinned.groupBy("doc_id").agg(F.min("lang").alias("known_lang"))
+    place = F.row_number().over(Window.partitionBy("known_lang").orderBy(draw("doc_id"), "doc_id"))
+    return ids.withColumn("place", place).where(F.col("place") <= rows_per_language)
+
+
 def fit_language_model(docs: DataFrame, rows_per_language: int = FIT_ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from at most ``rows_per_language`` documents of each language that
     are not held out."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id")).select("doc_id", "lang")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id"))
-    sample = known.withColumn("place", place).where(F.col("place") <= rows_per_language).select("doc_id", F.col("lang").alias("known_lang"), "place")
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # bounded by rows_per_language
+    sample = F.broadcast(sample_languages(known, rows_per_language))  # bounded by rows_per_language
+    texts = docs.select("doc_id", "text").join(sample, "doc_id")
     rows = texts.select("known_lang", "place", subwords_column("text").alias("s")).select("known_lang", "place", "s.*").collect()
     rows.sort(key=lambda r: (r["place"], r["known_lang"]))
     languages = sorted({r["known_lang"] for r in rows})

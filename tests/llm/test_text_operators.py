@@ -78,6 +78,16 @@ def test_isotonic_fit():
     assert list(at) == [1, 2, 3, 4] and list(value) == [0, 0.5, 0.5, 1]
 
 
+def test_language_sample_is_thinned_but_full(spark):
+    """Frequent languages give exactly the rows asked for, rare ones all, repeated ids one."""
+    known = spark.range(20_000).selectExpr("id AS doc_id", "if(id < 30, 'rare', 'often') AS lang")
+    sample = language_id.sample_languages(known.union(known.where("doc_id < 30")), 400)
+    rows = sample.collect()
+    assert sorted(r["place"] for r in rows if r["known_lang"] == "rare") == list(range(1, 31))
+    assert sorted(r["place"] for r in rows if r["known_lang"] == "often") == list(range(1, 401))
+    assert len({r["doc_id"] for r in rows}) == 430
+
+
 def test_languages(spark, odd_docs, no_docs, folder):
     words = {"aa": ["lorem", "ipsum", "dolor"], "bb": ["zwycz", "krzyk", "szept"]}
     rows = [(i, " ".join(words[lang][(i + k) % 3] for k in range(5)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
