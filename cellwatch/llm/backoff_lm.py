@@ -5,10 +5,13 @@ c(previous, word) / c(previous) if that pair occurs at least ``MIN_PAIR_COUNT``
 times, else ``BACKOFF`` times its own share of all words.  A document's score is
 the mean logarithm over its words: low for text unlike the rest.
 
-The vocabulary is the most frequent words, ``VOCABULARY`` at most; all others share one
-count and always back off.  Its size bounds what is broadcast.  A document first
-gets the score it has if every word backs off; its pairs, joined to the hashed
-table of pair counts, then add what each known pair gains.
+All words and pairs are counted into tables dealt out by hash, and the documents'
+words and pairs are joined to them.  The most frequent ones, a bounded number, are
+looked up in a broadcast copy instead: this spares most of the join and keeps it even,
+and changes no score.  Other words go by a 63-bit hash.
+
+A document first gets the score it has if every word backs off; each known pair
+then adds what it gains.
 
 Defined cases: words are lower-cased in ASCII; a text without words has n_words 0
 and a null score; rows that share a doc_id count as parts of one document.
@@ -18,16 +21,20 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import materialize
+from cellwatch.llm.common import HASH_SEED, materialize
 from cellwatch.sources.tables import read_table
 
-VOCABULARY = 32_000
+FREQUENT_WORDS = 200_000  # looked up without a join, at most
+FREQUENT_PAIRS = 1_000_000
+TEXTS_AT_ONCE = 1000
 MIN_PAIR_COUNT = 2
 BACKOFF = 0.4
 
@@ -49,57 +56,130 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: dict[bytes, int], logs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Word count, score without pairs, and codes of adjacent known words."""
-    size = len(vocabulary)
+class WordCodes(dict):
+    """Numbers of the frequent words, from 1; all others get a negative hash."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1 - (xxhash.xxh64_intdigest(word, HASH_SEED) >> 1)
+
+
+@dataclass
+class FrequentTerms:
+    """What frequent words and pairs add to a score."""
+
+    codes: WordCodes
+    logs: np.ndarray  # by word number; 0 at 0
+    pairs: np.ndarray  # sorted, then one number above all pairs
+    gains: np.ndarray
+
+    def pair_places(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair is a frequent one, and its place in ``gains``."""
+        pairs = np.where((a > 0) & (b > 0), a * len(self.logs) + b, 0)
+        places = np.searchsorted(self.pairs, pairs)
+        return self.pairs[places] == pairs, places
+
+
+def _coded(batches: Iterator[pa.RecordBatch], codes: WordCodes) -> Iterator[tuple]:
+    """Some rows at a time: the rows, their numbers of words, all words' codes,
+    and the places of the words that another one follows in the same text."""
     for batch in batches:
-        lengths, scores, pairs = [], [], []
-        for text in batch.column("text"):
-            words = _words(text.as_py())
-            ids = np.fromiter((vocabulary.get(w, size) for w in words), np.int64, len(words))
-            known = (ids[:-1] < size) & (ids[1:] < size)
-            lengths.append(len(words))
-            scores.append(float(logs[ids].sum() + max(len(words) - 1, 0) * np.log(BACKOFF)))
-            pairs.append((ids[:-1] * size + ids[1:])[known])
-        ends = np.cumsum([0, *map(len, pairs)], dtype=np.int32)
-        listed = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *pairs]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(scores, pa.float64()), listed], ["doc_id", "n_words", "base", "pairs"])
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            rows = batch.slice(start, TEXTS_AT_ONCE)
+            texts = []
+            for text in rows.column("text"):
+                words = _words(text.as_py())
+                texts.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
+            lengths = np.array([len(t) for t in texts], np.int64)
+            followed = np.ones(lengths.sum(), bool)
+            followed[np.cumsum(lengths)[lengths > 0] - 1] = False
+            yield rows, lengths, np.concatenate(texts), np.flatnonzero(followed)
+
+
+def _code_words(batches: Iterator[pa.RecordBatch], codes: WordCodes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbers = [codes[word] for word in batch.column("word").to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), batch.column("n")], ["code", "n"])
+
+
+def _adjacent(batches: Iterator[pa.RecordBatch], codes: WordCodes) -> Iterator[pa.RecordBatch]:
+    for _, _, words, at in _coded(batches, codes):
+        yield pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(words[at + 1])], ["a", "b"])
+
+
+def _frequent_part(batches: Iterator[pa.RecordBatch], terms: FrequentTerms) -> Iterator[pa.RecordBatch]:
+    """Word count, and what frequent words and pairs add to the score."""
+    for rows, lengths, words, at in _coded(batches, terms.codes):
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        known, places = terms.pair_places(words[at], words[at + 1])
+        base = np.bincount(text, terms.logs[np.maximum(words, 0)], len(lengths)) + np.maximum(lengths - 1, 0) * np.log(BACKOFF)
+        base += np.bincount(text[at[known]], terms.gains[places[known]], len(lengths))
+        pairs = np.bincount(text[at[known]], minlength=len(lengths))
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(lengths), pa.array(base), pa.array(pairs)], ["doc_id", "n_words", "base", "pairs"])
+
+
+def _other_terms(batches: Iterator[pa.RecordBatch], terms: FrequentTerms) -> Iterator[pa.RecordBatch]:
+    """The words (a, with b 0) and pairs (a, b) that are not frequent."""
+    for rows, lengths, words, at in _coded(batches, terms.codes):
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        at = at[~terms.pair_places(words[at], words[at + 1])[0]]
+        alone = np.flatnonzero(words < 0)
+        ids = rows.column("doc_id").take(pa.array(text[np.r_[alone, at]]))
+        second = np.r_[np.zeros(len(alone), np.int64), words[at + 1]]
+        yield pa.RecordBatch.from_arrays([ids, pa.array(words[np.r_[alone, at]]), pa.array(second)], ["doc_id", "a", "b"])
 
 
 def frequent_words(counts: DataFrame, size: int) -> DataFrame:
-    """The most frequent words, ``size`` at most.
+    """The most frequent words or pairs, ``size`` at most.
 
     The cut is a count, found from how many words have each count, so nothing is
-    sorted but the few distinct counts; words tied below the cut stay out."""
+    sorted but the few distinct counts; those tied below the cut stay out."""
     ranked = counts.groupBy(F.col("n").alias("count")).agg(F.count("*").alias("words"))
     reach = F.sum("words").over(Window.orderBy(F.desc("count")))
     cut = ranked.withColumn("reach", reach).where(F.col("reach") <= size).agg(F.min("count")).first()[0]
     return counts.where(F.col("n") >= cut) if cut else counts.limit(0)
 
 
-def score_texts(docs: DataFrame, vocabulary_size: int = VOCABULARY, min_pair_count: int = MIN_PAIR_COUNT) -> DataFrame:
-    """doc_id, n_words, score and known_pairs of each document."""
+def score_texts(docs: DataFrame, words_at_hand: int = FREQUENT_WORDS, pairs_at_hand: int = FREQUENT_PAIRS, min_pair_count: int = MIN_PAIR_COUNT) -> DataFrame:
+    """doc_id, n_words, score and known_pairs of each document.
+
+    ``words_at_hand`` and ``pairs_at_hand`` bound what is broadcast."""
     spark = docs.sparkSession
     counts = materialize(word_counts(docs), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    top = frequent_words(counts, vocabulary_size).collect()  # bounded by vocabulary_size
-    rest = max(total - sum(r["n"] for r in top), 1)
-    logs = np.log(np.array([*(r["n"] for r in top), rest], np.float64) / total)
-    shared = spark.sparkContext.broadcast(({bytes(r["word"]): i for i, r in enumerate(top)}, logs))
-    encoded = docs.select("doc_id", "text").mapInArrow(lambda batches: _encode(batches, *shared.value), "doc_id long, n_words long, base double, pairs array<long>")
-    encoded = materialize(encoded, "word-pairs")
-    pairs = encoded.select("doc_id", F.explode("pairs").alias("pair"))
-    table = pairs.groupBy("pair").agg(F.count("*").alias("n")).where(F.col("n") >= min_pair_count)
-    words = spark.createDataFrame([(i, float(x)) for i, x in enumerate(logs[:-1])], "id long, log double")
-    previous, word = F.broadcast(words.toDF("v", "log_v")), F.broadcast(words.toDF("w", "log_w"))  # one row for each word of the vocabulary
-    size = max(len(top), 1)
-    table = table.join(previous, F.floor(F.col("pair") / size) == F.col("v")).join(word, F.col("pair") % size == F.col("w"))
-    gain = F.log(F.col("n") / float(total)) - F.col("log_v") - F.col("log_w") - float(np.log(BACKOFF))
-    gains = pairs.join(table.select("pair", gain.alias("gain")), "pair").groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.count("*").alias("known_pairs"))
-    whole = encoded.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("base").alias("base"))
-    scored = whole.join(gains.withColumnRenamed("doc_id", "d"), F.col("doc_id").eqNullSafe(F.col("d")), "left")
+    total = float(counts.agg(F.sum("n")).first()[0] or 1)
+    top = frequent_words(counts, words_at_hand).select("word", "n").toArrow()  # bounded by words_at_hand
+    codes = WordCodes(zip(top["word"].to_pylist(), range(1, len(top) + 1)))
+    logs = np.r_[0.0, np.log(top["n"].to_numpy() / total)]
+    coder = spark.sparkContext.broadcast(codes)
+
+    coded = counts.mapInArrow(lambda batches: _code_words(batches, coder.value), "code long, n long").where("code < 0")
+    rare = materialize(coded.groupBy("code").agg(F.log(F.sum("n") / total).alias("log")), "rare-words")
+    common = spark.createDataFrame(pa.table({"code": np.arange(1, len(logs)), "log": logs[1:]}))
+    pairs = docs.select("text").mapInArrow(lambda batches: _adjacent(batches, coder.value), "a long, b long")
+    pairs = materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= min_pair_count), "word-pairs")
+
+    top = frequent_words(pairs.where("a > 0 AND b > 0"), pairs_at_hand).toArrow()  # bounded by pairs_at_hand
+    a, b, n = (top[name].to_numpy() for name in ("a", "b", "n"))
+    order = np.argsort(a * len(logs) + b)
+    gains = np.log(n / total) - logs[a] - logs[b] - np.log(BACKOFF)
+    terms = FrequentTerms(codes, logs, np.r_[(a * len(logs) + b)[order], np.iinfo(np.int64).max], np.r_[gains[order], 0.0])
+    shared = spark.sparkContext.broadcast(terms)
+
+    def without(table: DataFrame, side: str) -> DataFrame:
+        """Takes the word's own share off the gain; only rare words need a shuffle."""
+        near = table.where(F.col(side) > 0).join(F.broadcast(common.withColumnRenamed("code", side)), side)  # one row for each frequent word
+        far = table.where(F.col(side) < 0).join(rare.withColumnRenamed("code", side), side)
+        return near.unionByName(far).select("a", "b", (F.col("gain") - F.col("log")).alias("gain"))
+
+    gained = pairs.select("a", "b", (F.log(F.col("n") / total) - float(np.log(BACKOFF))).alias("gain"))
+    table = without(without(gained, "a"), "b").union(rare.select("code", F.lit(0).cast("long"), "log"))
+    texts = docs.select("doc_id", "text")
+    others = texts.mapInArrow(lambda batches: _other_terms(batches, shared.value), "doc_id long, a long, b long")
+    added = others.join(table, ["a", "b"]).groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.count_if(F.col("b") != 0).alias("more_pairs"))
+    whole = texts.mapInArrow(lambda batches: _frequent_part(batches, shared.value), "doc_id long, n_words long, base double, pairs long")
+    whole = whole.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("base").alias("base"), F.sum("pairs").alias("pairs"))
+    scored = whole.join(added.withColumnRenamed("doc_id", "d"), F.col("doc_id").eqNullSafe(F.col("d")), "left")
     score = F.try_divide(F.col("base") + F.coalesce("gain", F.lit(0.0)), F.col("n_words"))
-    return scored.select("doc_id", "n_words", score.alias("score"), F.coalesce("known_pairs", F.lit(0)).alias("known_pairs"))
+    return scored.select("doc_id", "n_words", score.alias("score"), (F.col("pairs") + F.coalesce("more_pairs", F.lit(0))).alias("known_pairs"))
 
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

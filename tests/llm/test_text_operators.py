@@ -152,8 +152,10 @@ def test_one_of_each_near_duplicate_stays(odd_docs, no_docs):
     assert simhash.keep_one_of_each(no_docs).count() == 0
 
 
-def test_backoff_scores_match_brute_force(spark, odd_docs, no_docs):
-    got = {r["doc_id"]: r for r in backoff_lm.score_texts(odd_docs).collect()}
+@pytest.mark.parametrize("at_hand", [(), (0,), (20, 15)])
+def test_backoff_scores_match_brute_force(spark, odd_docs, no_docs, at_hand):
+    """However few words and pairs are looked up without a join."""
+    got = {r["doc_id"]: r for r in backoff_lm.score_texts(odd_docs, *at_hand).collect()}
     texts = {i: (t or "").encode().lower().split() for i, t in enumerate(TEXTS)}
     words = Counter(w for t in texts.values() for w in t)
     pairs = Counter(p for t in texts.values() for p in zip(t, t[1:]))
@@ -162,6 +164,7 @@ def test_backoff_scores_match_brute_force(spark, odd_docs, no_docs):
         logs = [math.log(words[w] / total) for w in t[:1]]
         logs += [math.log(pairs[p] / words[p[0]] if pairs[p] > 1 else 0.4 * words[p[1]] / total) for p in zip(t, t[1:])]
         assert got[i]["score"] == (pytest.approx(sum(logs) / len(t)) if t else None)
+        assert got[i]["known_pairs"] == sum(pairs[p] > 1 for p in zip(t, t[1:]))
     assert backoff_lm.score_texts(no_docs).count() == 0
     frequent = backoff_lm.frequent_words(spark.createDataFrame([("a", 3), ("b", 2), ("c", 2), ("d", 1)], "word string, n long"), 2)
     assert [r["word"] for r in frequent.collect()] == ["a"]  # b and c are tied at the cut
