@@ -1,7 +1,8 @@
 """URL filters: fixed rules, and a path-template tree for what they leave open.
 
-Each host has a tree of path segments.  Digits are generalised first; then rare
-segments below a node become one wildcard, level by level.  Urls that the rules
+Each host has a tree of path segments.  Digits are generalised first; then, level by
+level, segments below a node become one wildcard if the node has many that hardly
+repeat.  First segments with and without ruled urls never share a branch.  Urls that the rules
 decide serve as labels: branches whose share of blocked urls does not differ
 significantly from their labelled siblings' are merged, and a template is
 rejected if its blocked share, smoothed towards its branch and a low prior, is too
@@ -34,7 +35,9 @@ RULES = (
 )
 
 TREE_DEPTH = 4  # deeper segments share one wildcard
-MIN_BRANCH_SHARE = 0.01  # rarer segments below a node become a wildcard
+FIXED_SEGMENTS = 20  # a node with no more different segments keeps them all
+FIXED_REPEATS = 2.0  # so does one whose segments have this many urls on average
+NAMED_URLS = 10  # elsewhere, segments with fewer urls become a wildcard
 MERGE_DEVIATIONS = 2.0  # siblings' blocked shares that differ less are merged
 PRIOR_URLS = 5.0  # labelled urls that the smoothing counts for
 PRIOR_SHARE = 0.1  # share of blocked urls presumed where nothing is labelled
@@ -68,19 +71,21 @@ def path_shape(path: Column) -> Column:
 
 def grow_templates(shapes: DataFrame) -> DataFrame:
     """``shapes`` (host, shape, n, ...) with the ``branch`` (first segment) and
-    ``template`` of each shape after rare segments became wildcards."""
+    ``template`` of each shape after variable segments became wildcards."""
     segments = F.filter(F.split("shape", "/"), lambda s: s != "")
     tree = shapes.withColumn("segments", segments).withColumn("template", F.lit(""))
     for level in range(TREE_DEPTH):
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        nodes = tree.groupBy("host", "template", "segment").agg(F.sum("n").alias("n"))
-        parents = nodes.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        common = nodes.join(parents, ["host", "template"]).where(F.col("n") >= MIN_BRANCH_SHARE * F.col("total")).select("host", "template", "segment", F.lit(True).alias("common"))
-        tree = tree.join(common, ["host", "template", "segment"], "left")
+        nodes = tree.groupBy("host", "template", "segment").agg(F.sum("n").alias("n"), (F.sum("labelled") > 0).alias("ruled"))
+        parents = nodes.groupBy("host", "template").agg(F.sum("n").alias("total"), F.count("segment").alias("kinds"))
+        fixed = (F.col("kinds") <= FIXED_SEGMENTS) | (F.col("total") >= FIXED_REPEATS * F.col("kinds"))
+        named = nodes.join(parents, ["host", "template"]).select("host", "template", "segment", "ruled", (fixed | (F.col("n") >= NAMED_URLS)).alias("common"))
+        tree = tree.join(named, ["host", "template", "segment"], "left")
         step = F.when(F.col("segment").isNull(), "").when(F.col("common"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        tree = tree.withColumn("template", F.concat("template", step)).drop("common", "segment")
+        tree = tree.withColumn("template", F.concat("template", step))
         if level == 0:
-            tree = tree.withColumn("branch", F.col("template"))
+            tree = tree.withColumn("branch", F.when(F.col("ruled") & ~F.col("common"), "ruled").otherwise(F.col("template")))
+        tree = tree.drop("common", "ruled", "segment")
         tree = materialize(tree, "url-tree")  # each level reads the tree three times
     deeper = F.when(F.size("segments") > TREE_DEPTH, "/**").otherwise("")
     return tree.withColumn("template", F.concat("template", deeper)).drop("segments")
@@ -91,7 +96,7 @@ def _smoothed(blocked: str, labelled: str, prior: Column) -> Column:
 
 
 def judge_templates(tree: DataFrame) -> DataFrame:
-    """Smoothed blocked share (``purity``) of each host's templates.
+    """Smoothed blocked share (``purity``) of the templates in each host's branches.
 
     ``tree`` has host, branch, template, and counts of labelled and blocked urls.
     """
@@ -101,12 +106,12 @@ def judge_templates(tree: DataFrame) -> DataFrame:
     share = F.try_divide("host_blocked", "host_labelled")  # null, like all below, without labels
     spread = F.sqrt(F.try_divide(share * (1 - share), F.col("labelled")))
     alike = F.abs(F.try_divide("blocked", "labelled") - share) <= MERGE_DEVIATIONS * spread
-    branches = branches.join(hosts, "host").withColumn("merged", F.when(alike, "/*").otherwise(F.col("branch")))
+    branches = branches.join(hosts, "host").withColumn("merged", F.when(alike, "merged").otherwise(F.col("branch")))
     pooled = branches.groupBy("host", "merged").agg(*counts).withColumnsRenamed({"labelled": "pool_labelled", "blocked": "pool_blocked"})
     pooled = pooled.withColumn("branch_purity", _smoothed("pool_blocked", "pool_labelled", F.lit(PRIOR_SHARE)))
     branches = branches.join(pooled, ["host", "merged"]).select("host", "branch", "branch_purity")
     templates = tree.groupBy("host", "branch", "template").agg(*counts).join(branches, ["host", "branch"])
-    return templates.select("host", "template", _smoothed("blocked", "labelled", F.col("branch_purity")).alias("purity"))
+    return templates.select("host", "branch", "template", _smoothed("blocked", "labelled", F.col("branch_purity")).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
@@ -119,7 +124,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     labelled, blocked = F.count("fit"), F.count_if(F.col("fit.verdict") == "block")
     shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("n"), labelled.alias("labelled"), blocked.alias("blocked"))
     tree = grow_templates(materialize(shapes, "url-shapes"))
-    known = materialize(tree.join(judge_templates(tree), ["host", "template"]).select("host", "shape", "template", "purity"), "url-templates")
+    known = materialize(tree.join(judge_templates(tree), ["host", "branch", "template"]).select("host", "shape", "template", "purity"), "url-templates")
     learned = F.when(F.col("purity") >= BLOCK_SHARE, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", learned)
     return urls.join(known, ["host", "shape"], "left").select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "template", "purity")

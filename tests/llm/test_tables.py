@@ -71,6 +71,16 @@ def test_templates_learn_from_ruled_urls(spark):
     assert got == {100: "block", 101: "allow"}
 
 
+@pytest.mark.parametrize("known", [60, 20_000])
+def test_unruled_sections_stay_allowed_on_hosts_of_any_size(spark, known):
+    """Beside many blocked urls, neither a rare section nor unique names are blocked."""
+    blocked = spark.range(known).selectExpr("id AS page_id", "concat('http://', if(id % 2 = 0, 'x', 'y'), '.net/es/', id) AS url")
+    names = spark.range(200).selectExpr("-1 - id AS page_id", "concat('http://y.net/', translate(id, '0123456789', 'abcdefghij')) AS url")
+    rare = spark.createDataFrame([(-1000, "http://x.net/en/5"), (-1001, "http://x.net/es")], "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_templates.judge_urls(blocked.union(names).union(rare)).where("rule is null").collect()}
+    assert len(got) == 202 and [i for i, verdict in got.items() if verdict == "block"] == [-1001]
+
+
 def test_pipeline_keeps_columns_and_runs_on_empty_tables(spark, odd_docs, no_docs, folder):
     labels = spark.createDataFrame([], "doc_id long, quality int")
 
