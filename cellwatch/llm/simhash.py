@@ -127,16 +127,21 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.mapInArrow(lambda batches: _verified_links(batches, max_bits), "a long, b long").distinct()
 
 
+def first_of_groups(prints: DataFrame, row: Column, max_bits: int) -> DataFrame:
+    """Each fingerprint and the smallest ``row`` of its near-duplicate group (first)."""
+    roots = materialize(connected_components(near_links(prints, max_bits)), "simhash-groups")
+    firsts = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    grouped = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = grouped.withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("smallest"))
+    return materialize(grouped.join(smallest, "root").select("fingerprint", F.col("smallest").alias("first")), "simhash-groups")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of each document: doc_id, fingerprint (long) and
     component_id, the smallest doc_id that a chain of near duplicates reaches."""
     prints = materialize(docs.select("doc_id", simhash_column("text", width).alias("fingerprint")), "simhash")
-    roots = materialize(connected_components(near_links(prints, max_bits)), "simhash-groups")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    grouped = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = materialize(grouped.join(smallest, "root").select("fingerprint", "component_id"), "simhash-groups")
+    groups = first_of_groups(prints, F.col("doc_id"), max_bits).withColumnRenamed("first", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -147,6 +152,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each near-duplicate group."""
-    firsts = near_duplicates(docs, width, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with exactly one row of each near-duplicate group: the one with the
+    smallest doc_id, or any if none has an id.  Rows that repeat an id count singly."""
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "simhash-rows")
+    prints = numbered.select("number", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"))
+    prints = materialize(prints.select("number", "doc_id", simhash_column("text", width).alias("fingerprint")), "simhash")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number")  # nulls would come first
+    firsts = first_of_groups(prints, order, max_bits).select("first.number").distinct()
+    return numbered.join(firsts, "number", "left_semi").select("row.*")

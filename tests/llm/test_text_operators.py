@@ -152,6 +152,13 @@ def test_one_of_each_near_duplicate_stays(odd_docs, no_docs):
     assert simhash.keep_one_of_each(no_docs).count() == 0
 
 
+def test_one_row_stays_without_ids_or_with_repeated_ones(spark):
+    same, other, third = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(None, same), (None, same), (None, other), (3, third), (3, third), (None, third), (5, third)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, same), (None, other), (3, third)], key=str)
+
+
 @pytest.mark.parametrize("at_hand", [(), (0,), (20, 15)])
 def test_backoff_scores_match_brute_force(spark, odd_docs, no_docs, at_hand):
     """However few words and pairs are looked up without a join."""
