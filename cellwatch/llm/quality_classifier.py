@@ -136,6 +136,10 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
-def keep_likely_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier counts as bad."""
-    return docs.where(score_column(fit_quality_classifier(docs, labels)) >= GOOD_SCORE)
+def keep_likely_good(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """``docs`` without those that the classifier counts as bad.
+
+    It learns from the labelled ones among ``examples``, by default ``docs``.  Where
+    bad documents were already removed from ``docs``, examples should still hold them."""
+    model = fit_quality_classifier(docs if examples is None else examples, labels)
+    return docs.where(score_column(model) >= GOOD_SCORE)

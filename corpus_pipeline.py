@@ -24,8 +24,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier counts as good."""
-    return keep_likely_good(docs, read_table(spark, sf_dir, "labels"))
+    """Documents that a classifier fitted on the whole documents table counts as good."""
+    return keep_likely_good(docs, read_table(spark, sf_dir, "labels"), read_table(spark, sf_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_pipeline_keeps_columns_and_runs_on_empty_tables(spark, odd_docs, no_doc
     labels = spark.createDataFrame([], "doc_id long, quality int")
 
 
-    where = folder(labels=labels)
+    where = folder(labels=labels, documents=odd_docs)
     for docs, rows in ((odd_docs, True), (no_docs, False)):
         columns = docs.columns
         for name, stage in corpus_pipeline.STAGES[:-1]:

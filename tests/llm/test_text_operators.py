@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from cellwatch.llm import backoff_lm, byte_bpe, language_id, multiset_hash, quality_classifier, quality_rules, simhash
 from cellwatch.llm.text_statistics import text_statistics
 from tests.llm.conftest import TEXTS
@@ -65,6 +66,15 @@ def test_rules_and_classifier_part_junk_from_prose(spark, folder):
     assert scored and all(r["predicted"] == int(r["doc_id"] % 4 > 0) for r in scored)
 
 
+def test_classifier_stage_learns_from_bad_documents_removed_before(spark, folder):
+    docs, labels = labelled(spark)
+    where = folder(documents=docs, labels=labels)
+    junk = spark.createDataFrame([(1000, "w1### w2### w3### w4### " * 15)], docs.schema)  # junk made up for this test
+    kept = corpus_pipeline.quality_classifier(spark, docs.where("doc_id % 4 > 0").union(junk), where)
+    ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
+    assert 1000 not in ids and len(ids) > 290
+
+
 def test_odd_texts_get_a_verdict(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     kept = {r["doc_id"] for r in quality_rules.keep_good_documents(odd_docs, none).collect()}
