@@ -1,120 +1,89 @@
-"""Dense positions over a large table.
-
-``dense_index`` numbers rows 0..n-1 in the order of a unique key without
-moving the whole table into one partition:
-
-1. approximate quantiles of the key (one distributed aggregate) cut the key
-   range into buckets of bounded size;
-2. the rows per bucket are counted (map-side combined) and their running sum
-   gives each bucket's first position - a list as long as the bucket count;
-3. rows are numbered within their bucket by a window partitioned by bucket and
-   shifted by the bucket's first position.
-
-Every bucket holds about ``rows_per_bucket`` rows whatever the table size, so
-the window never sorts more than that in one task.
+"""Positions and running sums over a large table.
+
+Rows are dealt into range partitions of their order and written once, each with
+the number of its partition (``_slot``) and its place there (``_place``).  One
+row per partition then says how much lies before it; those few rows are summed
+in Spark and joined back.  No task sees more than one range partition, the driver
+holds nothing that grows with the rows, and since the dealt rows are stored, a
+lost executor can't change where they were cut.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-
-
-def _literal(x) -> str:
-    if isinstance(x, float):
-        return f"{x!r}D"
-    return str(int(x))
-
-
-def bucket_expression(key: str, bounds: list) -> Column:
-    """Index of the bucket of ``key``: bucket b holds bounds[b-1] <= key < bounds[b].
-
-    Written as a balanced tree of comparisons, so a row takes log2(buckets)
-    comparisons.
-    """
-
-    def tree(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi + 1) // 2
-        return f"CASE WHEN `{key}` < {_literal(bounds[mid - 1])} THEN {tree(lo, mid - 1)} ELSE {tree(mid, hi)} END"
-
-    return F.expr(tree(0, len(bounds)))
-
+from cellwatch.session import run_folder
 
-# Beyond this many buckets the lookup is a binary search over a split array
-# (Spark ML's Bucketizer) instead of a tree of comparisons in the expression.
-MAX_TREE_BUCKETS = 64
+PLACE_BITS = 33  # monotonically_increasing_id keeps the place within the partition in the lower 33 bits
 
+# Largest table of group starts that is broadcast; beyond it they are joined by a shuffle.
+BROADCAST_GROUPS_LIMIT = 500_000
 
-def with_bucket(df: DataFrame, key: str, bounds: list, out: str = "_bucket") -> DataFrame:
-    """Add ``out``: the bucket of ``key`` for sorted, distinct ``bounds``."""
-    if not bounds:
-        return df.withColumn(out, F.lit(0))
-    if len(bounds) <= MAX_TREE_BUCKETS:
-        return df.withColumn(out, bucket_expression(key, bounds))
-    from pyspark.ml.feature import Bucketizer
 
-    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
-    splits = sorted(set(splits))
-    keyed = df.withColumn("_bucket_key", F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol="_bucket_d", handleInvalid="keep").transform(keyed)
-    return bucketed.withColumn(out, F.col("_bucket_d").cast("int")).drop("_bucket_key", "_bucket_d")
+def deal_in_order(df: DataFrame, order: Sequence[str | Column], slots: int | None = None) -> DataFrame:
+    """``df`` written in range partitions of ``order``, with ``_slot`` and ``_place``.
 
+    ``slots`` is the number of partitions, by default that of the session's shuffles.
+    Rows that are equal in ``order`` share a partition."""
+    ranged = df.repartitionByRange(slots, *order) if slots else df.repartitionByRange(*order)
+    number = F.monotonically_increasing_id()
+    numbered = ranged.sortWithinPartitions(*order).withColumn("_number", number)
+    placed = numbered.select(
+        *df.columns,
+        F.shiftright("_number", PLACE_BITS).alias("_slot"),
+        F.col("_number").bitwiseAND((1 << PLACE_BITS) - 1).alias("_place"),
+    )
+    path = run_folder(df.sparkSession, "in-order")
+    placed.write.parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
 
-def _bounds(df: DataFrame, key: str, rows: int, rows_per_bucket: int) -> list:
-    buckets = max(1, math.ceil(rows / rows_per_bucket))
-    if buckets == 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    return sorted(set(df.approxQuantile(key, probs, 1.0 / (20 * buckets))))
 
-
-def prefix_sums(
+def dense_index(
     df: DataFrame,
-    key: str,
-    weight: str | None = None,
-    out: str = "start",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    order: str | Sequence[str],
+    out: str = "row_index",
+    within: Sequence[str] = (),
+    size: str | None = None,
+    slots: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``weight`` over all rows with a smaller ``key``.
+    """Add ``out`` = 0-based position of each row in ``order``, nulls first.
 
-    ``key`` must be unique.  Without ``weight`` every row weighs 1, which makes
-    ``out`` the row's 0-based position in key order.
+    With ``within``, positions start anew for each group of equal values in those
+    columns, however large a group is.  ``size`` names a column for the group's
+    number of rows.  Rows that are equal in ``order`` take their positions in any order.
     """
-    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    rows = df.count()
-    bounds = _bounds(df, key, rows, rows_per_bucket)
-    if len(bounds) > MAX_TREE_BUCKETS:
-        # the split array holds doubles: keep only bounds that stay distinct
-        bounds = sorted({float(b) for b in bounds})
-    bucketed = with_bucket(df, key, bounds)
-    totals = {
-        int(r[0]): int(r[1] or 0)
-        for r in bucketed.groupBy("_bucket").agg(F.sum(w)).collect()
-    }
-    starts, running = [], 0
-    for b in range(len(bounds) + 1):
-        starts.append(running)
-        running += totals.get(b, 0)
-    if len(starts) <= MAX_TREE_BUCKETS:
-        offset = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), F.col("_bucket") + 1)
-        placed = bucketed.withColumn("_offset", offset)
-    else:
-        # one row per bucket, a list whose length is rows / rows_per_bucket
-        offsets = df.sparkSession.createDataFrame(list(enumerate(starts)), "_bucket int, _offset bigint")
-        placed = bucketed.join(F.broadcast(offsets), "_bucket", "inner")
-    before = Window.partitionBy("_bucket").orderBy(F.col(key).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    within = F.coalesce(F.sum(w).over(before), F.lit(0).cast("bigint"))
-    return placed.withColumn(out, (F.col("_offset") + within).cast("bigint")).drop("_bucket", "_offset")
-
-
-def dense_index(
-    df: DataFrame, key: str, out: str = "row_index", rows_per_bucket: int = ROWS_PER_BUCKET
-) -> DataFrame:
-    """Add ``out`` = number of rows with a smaller ``key`` (key must be unique)."""
-    return prefix_sums(df, key, None, out, rows_per_bucket)
+    order = [order] if isinstance(order, str) else list(order)
+    dealt = deal_in_order(df, [*within, *order], slots)
+    keys = [F.col(c).alias(f"_group{i}") for i, c in enumerate(within)]
+    names = [f"_group{i}" for i in range(len(keys))]
+    parts = dealt.groupBy(*keys, F.col("_slot").alias("_part")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*names)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        *names,
+        "_part",
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_rows").over(group).alias("_size"),
+    )
+    if not within or starts.count() <= BROADCAST_GROUPS_LIMIT:  # without groups there is one row for each partition
+        starts = F.broadcast(starts)
+    same = F.col("_slot") == F.col("_part")
+    for column, name in zip(within, names):
+        same = same & F.col(column).eqNullSafe(F.col(name))
+    position = (F.col("_place") + F.col("_shift")).alias(out)
+    return dealt.join(starts, same).select(*df.columns, position, *([F.col("_size").alias(size)] if size else []))
+
+
+def prefix_sums(df: DataFrame, key: str, weight: str, out: str = "start", slots: int | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over all rows with a smaller ``key`` (which must be unique)."""
+    dealt = deal_in_order(df, [key], slots)
+    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy(F.col("_slot").alias("_part")).agg(F.sum(weight).alias("_weight"))
+    starts = parts.select("_part", F.coalesce(F.sum("_weight").over(everything), F.lit(0)).alias("_before"))
+    before = Window.partitionBy("_slot").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.sum(weight).over(before), F.lit(0))
+    placed = dealt.withColumn("_inside", inside).join(F.broadcast(starts), F.col("_slot") == F.col("_part"))
+    return placed.select(*df.columns, (F.col("_before") + F.col("_inside")).cast("bigint").alias(out))
