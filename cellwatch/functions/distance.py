@@ -1,26 +1,30 @@
 """Nearest-centre expressions for distance detectors.
 
-A detector's centres are few (k is a model setting), so they are shipped to the
-executors as literals inside the expressions: scoring is a projection with no
-join and no shuffle.
-
-The nearest centre is found in stages of :data:`CENTRES_PER_STAGE` centres.
-Each stage is its own projection, whose generated code stays small enough for
-the JVM to compile; one projection over a hundred centres produces a method the
-JIT refuses to compile and runs several times slower.  A stage keeps the best
-``(error, cluster)`` struct so far; structs compare field by field, so exact
-ties go to the lowest cluster index.
+A detector's centres are shipped to the executors as literals inside the
+expressions: scoring is a projection with no join and no shuffle.
+
+Up to :data:`FEW_CENTRES` centres are compared one by one.  More of them get an index.
+Hours are whole numbers from 0 to 23.  Each hour's line of totals is cut into cells, finer
+where totals are small, and each cell lists the few centres that can be nearest to a row in
+it, mostly one.  A row computes its cell and compares only those, so its cost hardly depends
+on how many centres there are.  Lists are drawn wide enough for any rounding: the result,
+exact ties included (they go to the lowest cluster), is that of comparing all centres.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Centres compared in one projection.
-CENTRES_PER_STAGE = 24
+FEW_CENTRES = 24  # about as many as one projection can compare in code the JVM still compiles
+
+HOURS = 24
+CELLS = 1024  # for each hour, and one more for all greater totals
+REACH = 2.0**31  # other totals, and hours that are no whole hour, are compared with all centres
 
 NEAREST_TYPE = "struct<error:double,cluster:int>"
 
@@ -54,27 +58,61 @@ def nearest_of(centres: Sequence[tuple[int, float, float]], total: str = "total"
     return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
+def cells_of_centres(centres: Sequence[tuple[int, float, float]]) -> tuple[float, list[list[int]]]:
+    """Cells per square root of a total, and for each hour's cells the positions in
+    ``centres`` that can be nearest.  The last list, of all centres, is for other rows."""
+    totals, hours = np.array([c[1] for c in centres]), np.array([c[2] for c in centres])
+    scale = CELLS / np.sqrt(2 * min(max(totals.max(), 1.0), REACH / 4))
+    edges = np.append((np.arange(CELLS + 1) / scale) ** 2, REACH)
+    ends = np.stack([edges[:-1] * (1 - 1e-9), edges[1:] * (1 + 1e-9)])  # more than the rounding of a cell's number
+    lists: list[list[int]] = []
+    for hour in range(HOURS):
+        distance = (ends[:, :, None] - totals) ** 2 + (hour - hours) ** 2
+        unsure = 2.0**-46 * distance
+        possible = np.ones(distance.shape[1:], bool)
+        for end in (0, 1):  # how far a centre lies behind another grows evenly with the total
+            rival = distance[end].argmin(axis=1)[None, :, None]
+            behind = distance - np.take_along_axis(distance, rival, axis=2) > unsure
+            possible &= ~behind.all(axis=0)
+        row, centre = np.nonzero(possible)
+        lists += [part.tolist() for part in np.split(centre, np.searchsorted(row, np.arange(1, CELLS + 1)))]
+    return float(scale), [*lists, list(range(len(centres)))]
+
+
+def _with_indexed(df: DataFrame, centres: Sequence[tuple[int, float, float]], out: str, t: str, h: str) -> DataFrame:
+    scale, lists = cells_of_centres(centres)
+    numbers: dict[tuple[int, ...], int] = {}  # many cells share a list
+    cells = [numbers.setdefault(tuple(near), len(numbers)) for near in lists]
+    listed = [[{"c": int(centres[i][0]), "t": float(centres[i][1]), "h": float(centres[i][2])} for i in near] for near in numbers]
+    # Spark folds both into literals.
+    cell_table = F.from_json(F.lit(json.dumps(cells)), "array<int>")
+    list_table = F.from_json(F.lit(json.dumps(listed)), "array<array<struct<c: int, t: double, h: double>>>")
+    usual = f"{t} >= 0 AND {t} < {_double(REACH)} AND {h} >= 0 AND {h} < {HOURS} AND {h} = floor({h})"
+    cell = f"int({h}) * {CELLS + 1} + least(int(sqrt({t}) * {_double(scale)}), {CELLS})"
+    cell_of_row = F.expr(f"CASE WHEN {usual} THEN {cell} ELSE {len(lists) - 1} END")
+    near = df.withColumn(f"{out}_near", F.get(list_table, F.get(cell_table, cell_of_row)))
+
+    def candidate(c: str) -> str:
+        dt, dh = f"({t} - {c}.t)", f"(CAST({h} AS DOUBLE) - {c}.h)"
+        return f"named_struct('error', {dt} * {dt} + {dh} * {dh}, 'cluster', {c}.c)"
+
+    only, several = candidate(f"`{out}_near`[0]"), f"array_min(transform(`{out}_near`, c -> {candidate('c')}))"
+    compared = near.withColumn(out, F.expr(f"CASE WHEN size(`{out}_near`) = 1 THEN {only} ELSE {several} END"))
+    return compared.drop(f"{out}_near")
+
+
 def with_nearest(
     df: DataFrame,
     centres: Sequence[tuple[int, float, float]],
     out: str = "_nearest",
     total: str = "total",
     hour: str = "hour",
-    per_stage: int = CENTRES_PER_STAGE,
 ) -> DataFrame:
     """Add struct column ``out`` = (error, cluster) of the nearest centre.
 
     ``error`` is the smallest squared distance; null when there are no centres.
     """
     t, h = f"`{total}`", f"`{hour}`"
-    ordered = sorted(centres)
-    if not ordered:
-        return df.withColumn(out, F.lit(None).cast(NEAREST_TYPE))
-    stages = [ordered[i : i + per_stage] for i in range(0, len(ordered), per_stage)]
-    staged = df.withColumn(out, nearest_of(stages[0], t, h))
-    for stage in stages[1:]:
-        best = F.col(out)
-        # least() skips nulls; naming the previous best twice keeps the
-        # optimizer from fusing the stages into one oversized projection.
-        staged = staged.withColumn(out, F.coalesce(F.least(best, nearest_of(stage, t, h)), best))
-    return staged
+    if len(centres) > FEW_CENTRES:
+        return _with_indexed(df, sorted(centres), out, t, h)
+    return df.withColumn(out, nearest_of(sorted(centres), t, h))

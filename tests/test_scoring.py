@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from cellwatch.functions.distance import CELLS, cells_of_centres
 from cellwatch.functions.features import with_features
 from cellwatch.operators.aggregates import verdict_summary
 from cellwatch.operators.scoring import score, summarise_each
@@ -36,6 +38,39 @@ def test_matches_brute_force_with_ties_and_many_centres(spark):
         assert r["is_anomaly"] == (err > 100.0)
 
 
+@pytest.mark.parametrize("kind", ["grid", "dense", "wide", "twins"])
+def test_index_equals_comparing_all_centres(spark, kind):
+    """At ties, on and beside cell borders and changes of the nearest centre, and for odd rows."""
+    rng = random.Random(kind)
+    point = {
+        "grid": lambda: (rng.randint(0, 40) / 2, rng.randint(0, 23)),
+        "dense": lambda: (rng.gauss(100, 1e-3), rng.uniform(0, 23)),
+        "wide": lambda: (10 ** rng.uniform(-6, 9), rng.uniform(-5, 30)),
+        "twins": lambda: (rng.choice([5.0, 5.0 + 1e-12, 7.25]), rng.choice([3.0, 3.5, 12.0])),
+    }[kind]
+    centres = [(i, *map(float, point())) for i in range(150)]
+    scale, _ = cells_of_centres(centres)
+    borders = [((i / scale) ** 2, rng.randrange(24)) for i in range(0, CELLS + 2, 3)]
+    pairs = [(*rng.sample(centres, 2), rng.randrange(24)) for _ in range(2000)]
+    changes = [((a[1] + b[1]) / 2 + ((h - b[2]) ** 2 - (h - a[2]) ** 2) / (2 * (b[1] - a[1])), h) for a, b, h in pairs if a[1] != b[1]]
+    rows = {*borders, *changes}
+    rows |= {(math.nextafter(t, way), h) for t, h in rows for way in (-math.inf, math.inf)}
+    rows |= {(c[1], h) for c in centres for h in (0, 7, 23)} | {(rng.uniform(-10, 200), rng.randrange(24)) for _ in range(500)}
+    rows |= {(t, h) for t in (0.0, -3.0, 1e12, 1e300, -1e10, float("inf")) for h in (0, 12, 23)} | {(5.0, -1), (5.0, 24), (6.0, 99)}
+    df = spark.createDataFrame(list(rows), "total double, hour int")
+    for r in score(df, Detector(model_id=1, centres=tuple(centres), threshold=1.0)).collect():
+        assert (r["error"], r["cluster"]) == _brute(r["total"], r["hour"], centres), r
+
+
+def test_index_lists_few_centres():
+    """Thousands of centres leave a few to compare."""
+    rng = random.Random(1)
+    centres = [(i, rng.uniform(0, 10_000), rng.uniform(0, 23)) for i in range(5000)]
+    _, lists = cells_of_centres(centres)
+    assert len(lists) == 24 * (CELLS + 1) + 1 and all(lists)
+    assert sum(map(len, lists[:-1])) < 6 * len(lists)
+
+
 def test_no_centres_and_no_threshold(spark):
     df = spark.createDataFrame([(1.0, 2)], "total double, hour int")
     row = score(df, Detector(model_id=1, centres=(), threshold=None)).first()
