@@ -14,7 +14,7 @@ exact ties included (they go to the lowest cluster), is that of comparing all ce
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ CELLS = 1024  # for each hour, and one more for all greater totals
 REACH = 2.0**31  # other totals, and hours that are no whole hour, are compared with all centres
 
 NEAREST_TYPE = "struct<error:double,cluster:int>"
+CENTRE_TYPE = "struct<c: int, t: double, h: double>"
 
 
 def _double(x: float) -> str:
@@ -79,26 +80,34 @@ def cells_of_centres(centres: Sequence[tuple[int, float, float]]) -> tuple[float
     return float(scale), [*lists, list(range(len(centres)))]
 
 
-def _with_indexed(df: DataFrame, centres: Sequence[tuple[int, float, float]], out: str, t: str, h: str) -> DataFrame:
+def _listed(centres: Sequence[tuple[int, float, float]]) -> list[dict]:
+    return [{"c": int(c), "t": float(t), "h": float(h)} for c, t, h in centres]
+
+
+def near_centres(centres: Sequence[tuple[int, float, float]], t: str, h: str) -> Column:
+    """The centres (c, t, h) that can be nearest to a row, as an array; t and h are SQL text."""
+    centres = sorted(centres)
+    if len(centres) <= FEW_CENTRES:
+        return F.from_json(F.lit(json.dumps(_listed(centres))), f"array<{CENTRE_TYPE}>")
     scale, lists = cells_of_centres(centres)
     numbers: dict[tuple[int, ...], int] = {}  # many cells share a list
     cells = [numbers.setdefault(tuple(near), len(numbers)) for near in lists]
-    listed = [[{"c": int(centres[i][0]), "t": float(centres[i][1]), "h": float(centres[i][2])} for i in near] for near in numbers]
     # Spark folds both into literals.
     cell_table = F.from_json(F.lit(json.dumps(cells)), "array<int>")
-    list_table = F.from_json(F.lit(json.dumps(listed)), "array<array<struct<c: int, t: double, h: double>>>")
+    list_table = F.from_json(F.lit(json.dumps([_listed([centres[i] for i in near]) for near in numbers])), f"array<array<{CENTRE_TYPE}>>")
     usual = f"{t} >= 0 AND {t} < {_double(REACH)} AND {h} >= 0 AND {h} < {HOURS} AND {h} = floor({h})"
     cell = f"int({h}) * {CELLS + 1} + least(int(sqrt({t}) * {_double(scale)}), {CELLS})"
-    cell_of_row = F.expr(f"CASE WHEN {usual} THEN {cell} ELSE {len(lists) - 1} END")
-    near = df.withColumn(f"{out}_near", F.get(list_table, F.get(cell_table, cell_of_row)))
+    return F.get(list_table, F.get(cell_table, F.expr(f"CASE WHEN {usual} THEN {cell} ELSE {len(lists) - 1} END")))
+
+
+def _nearest_listed(near: str, t: str, h: str) -> Column:
+    """(error, cluster) of the nearest centre in the array ``near``, null if it has none."""
 
     def candidate(c: str) -> str:
         dt, dh = f"({t} - {c}.t)", f"(CAST({h} AS DOUBLE) - {c}.h)"
         return f"named_struct('error', {dt} * {dt} + {dh} * {dh}, 'cluster', {c}.c)"
 
-    only, several = candidate(f"`{out}_near`[0]"), f"array_min(transform(`{out}_near`, c -> {candidate('c')}))"
-    compared = near.withColumn(out, F.expr(f"CASE WHEN size(`{out}_near`) = 1 THEN {only} ELSE {several} END"))
-    return compared.drop(f"{out}_near")
+    return F.expr(f"CASE WHEN size({near}) = 1 THEN {candidate(f'{near}[0]')} ELSE array_min(transform({near}, c -> {candidate('c')})) END")
 
 
 def with_nearest(
@@ -113,6 +122,17 @@ def with_nearest(
     ``error`` is the smallest squared distance; null when there are no centres.
     """
     t, h = f"`{total}`", f"`{hour}`"
-    if len(centres) > FEW_CENTRES:
-        return _with_indexed(df, sorted(centres), out, t, h)
-    return df.withColumn(out, nearest_of(sorted(centres), t, h))
+    if len(centres) <= FEW_CENTRES:
+        return df.withColumn(out, nearest_of(sorted(centres), t, h))
+    near = df.withColumn(f"{out}_near", near_centres(centres, t, h))
+    return near.withColumn(out, _nearest_listed(f"`{out}_near`", t, h)).drop(f"{out}_near")
+
+
+def with_nearest_of(df: DataFrame, centres: Mapping[int, Sequence[tuple[int, float, float]]], choice: str, out: str = "_nearest") -> DataFrame:
+    """Like :func:`with_nearest` for rows of several detectors: ``choice`` names the
+    column with each row's detector, a key of ``centres``."""
+    t, h = "`total`", "`hour`"
+    near = F.lit(None).cast(f"array<{CENTRE_TYPE}>")
+    for model_id, own in centres.items():
+        near = F.when(F.col(choice) == F.lit(model_id), near_centres(own, t, h)).otherwise(near)
+    return df.withColumn(f"{out}_near", near).withColumn(out, _nearest_listed(f"`{out}_near`", t, h)).drop(f"{out}_near")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.functions.distance import with_nearest
+from cellwatch.functions.distance import with_nearest, with_nearest_of
 from cellwatch.functions.features import with_features
 from cellwatch.sources.detectors import Detector
 
@@ -44,6 +44,20 @@ def score_records(df: DataFrame, detector: Detector, threshold=SAVED) -> DataFra
     return score(with_features(df), detector, threshold)
 
 
+def score_by_choice(df: DataFrame, detectors: Sequence[Detector], choice: str = "model_id") -> DataFrame:
+    """Like :func:`score`, each row by the detector whose model_id its ``choice`` holds.
+
+    All rows are scored in one pass.  A row without a choice, or whose detector is not
+    among ``detectors``, gets nulls."""
+    staged = with_nearest_of(df, {d.model_id: d.centres for d in detectors}, choice)
+    threshold = F.lit(None).cast("double")
+    for d in detectors:
+        threshold = F.when(F.col(choice) == F.lit(d.model_id), F.lit(d.threshold)).otherwise(threshold)
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in ("cluster", "error", "is_anomaly")]
+    error = F.col("_nearest.error")
+    return staged.select(*kept, F.col("_nearest.cluster").alias("cluster"), error.alias("error"), (error > threshold).alias("is_anomaly"))
+
+
 def summarise_each(df: DataFrame, detectors: Sequence[Detector], summary: Callable[[Detector, Column], dict[str, Column]], by: Sequence[Column] = ()) -> DataFrame:
     """One row per detector, and group if ``by`` is given: model_id and its
     ``summary`` over all rows.

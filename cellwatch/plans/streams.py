@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 from cellwatch.operators.location import unique_locations
 from cellwatch.plans.intake import LINE_CHECKS
 from cellwatch.plans.oracle_sql import nearest_centre_sql
-from cellwatch.schema import FEED_SCHEMA, SCORED_FIELDS, SCORED_SCHEMA
+from cellwatch.schema import CURRENT_SCHEMA, FEED_SCHEMA, SCORED_FIELDS, SCORED_SCHEMA
 from cellwatch.session import run_folder
 from cellwatch.sources import tables
 from cellwatch.sources.detectors import DetectorCatalog
 from cellwatch.sources.topics import RECORD_TOPIC, RESULT_TOPIC, Topic, fixed_start, read_topic
-from cellwatch.streaming.feed import LatestSnapshotSink, RelaySink
+from cellwatch.streaming.feed import DistinctRelaySink, LatestSnapshotSink, RelaySink
 from cellwatch.streaming.runner import finish, read_batches, with_trigger
-from cellwatch.streaming.score_feed import ScoreFeedSink, score_lines
+from cellwatch.streaming.score_feed import CurrentDetectorSink, ScoreFeedSink, score_lines
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 QUARANTINE_SCHEMA = T.StructType(
@@ -79,6 +79,7 @@ def run_score_feed(
     results: Topic | None = None,
     store: str | None = None,
     records: Topic | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> ScoreFeedSink:
     """Score the record topic with a detector loaded once, before the stream starts.
 
@@ -91,7 +92,7 @@ def run_score_feed(
     detector = DetectorCatalog.open(spark, data_dir, store).fetch(model_id)
     out = _output(spark, output, "score-feed")
     sink = ScoreFeedSink(detector, out, results)
-    lines = read_topic(spark, records or record_topic(data_dir), "earliest")
+    lines = read_topic(spark, records or record_topic(data_dir), "earliest", max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
     query = with_trigger(writer, trigger).start()
     if trigger == "available":
@@ -123,6 +124,68 @@ def stream_quarantine(
     return read_batches(spark, sink.quarantine_dir, QUARANTINE_SCHEMA)
 
 
+CURRENT_DETECTOR_SQL = f"""WITH {LINE_CHECKS},
+feat AS (
+  SELECT a.*, f.ingest_ts, (((sms_in + sms_out) + call_in) + call_out) + internet AS total,
+         CAST((((time_ms % 86400000) + 86400000) % 86400000) // 3600000 AS INTEGER) AS hour
+  FROM accepted a JOIN cdr_feed f USING (msg_offset)
+),
+cen AS (SELECT DISTINCT model_id, cluster, total AS c_total, hour AS c_hour FROM model_centres),
+times AS (
+  SELECT DISTINCT f.ingest_ts, (SELECT max(struct_pack(t := m.trained_at, id := m.model_id)) FROM detector_models m
+                                WHERE m.trained_at <= f.ingest_ts AND m.model_id IN (SELECT model_id FROM cen)).id AS model_id
+  FROM feat f
+),
+nearest AS (
+  SELECT f.msg_offset, min(struct_pack(error := (f.total - c_total) * (f.total - c_total) + (f.hour - c_hour) * (f.hour - c_hour),
+                                       cluster := c.cluster)) AS n
+  FROM feat f JOIN times t USING (ingest_ts) JOIN cen c ON c.model_id = t.model_id GROUP BY f.msg_offset
+)
+SELECT f.msg_offset AS record_id, f.ingest_ts AT TIME ZONE 'UTC' AS ingest_ts, f.square_id, f.time_ms, f.country, f.total, f.hour, t.model_id,
+       n.n.cluster, n.n.error, n.n.error > m.threshold AS is_anomaly
+FROM feat f JOIN times t USING (ingest_ts) LEFT JOIN nearest n USING (msg_offset) LEFT JOIN detector_models m ON m.model_id = t.model_id"""
+
+
+def run_current_detector_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trigger: str = "available",
+    store: str | None = None,
+    records: Topic | None = None,
+    max_files_per_trigger: int | None = None,
+) -> CurrentDetectorSink:
+    """Score the record topic, each message by the detector that was newest when it arrived.
+
+    Detectors come from ``store``, or without one from the stored tables, and are looked
+    up again for every micro-batch: one that is stored meanwhile needs no restart."""
+    out = _output(spark, output, "current-detector")
+    sink = CurrentDetectorSink(lambda: DetectorCatalog.open(spark, data_dir, store), out)
+    topic = records or record_topic(data_dir)
+    lines = read_topic(spark, topic, "earliest", max_files_per_trigger, ("msg_offset", "ingest_ts", "value"))
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
+    query = with_trigger(writer, trigger).start()
+    if trigger == "available":
+        finish(query)
+    return sink
+
+
+def score_feed_current_detector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every accepted record with the verdict of the detector in force at its arrival."""
+    sink = run_current_detector_feed(spark, data_dir, output)
+    return read_batches(spark, sink.scored_dir, CURRENT_SCHEMA)
+
+
+def merge_topic_partitions(spark: SparkSession, topic: Topic, output: str | None = None) -> DataFrame:
+    """All partitions of a topic as one table whose ``record_id`` no two messages share,
+    though offsets repeat between partitions."""
+    out = _output(spark, output, "merged-topic")
+    stream = read_topic(spark, topic, "earliest", columns=("topic_partition", "part_offset", "msg_offset", "value"))
+    writer = stream.withColumnRenamed("msg_offset", "record_id").writeStream.format("parquet")
+    finish(with_trigger(writer.option("path", f"{out}/messages").option("checkpointLocation", f"{out}/checkpoint"), "available").start())
+    return spark.read.schema("topic_partition int, part_offset bigint, record_id bigint, value string").parquet(f"{out}/messages")
+
+
 def sink_console(
     spark: SparkSession, data_dir: str, model_id: int | None = None, rows: int = 10, output: str | None = None
 ) -> DataFrame:
@@ -225,3 +288,53 @@ def stream_latest(
         finish(query)
         cells.unpersist()
     return sink.newest(spark).orderBy(F.col("msg_offset").desc())
+
+
+# --- the whole live path -----------------------------------------------------
+
+FEED_FROM_RECORDS_SQL = f"""{STREAM_SCORED_SQL.rsplit("SELECT msg_offset AS record_id", 1)[0].rstrip()}
+SELECT s.msg_offset AS record_id, s.square_id, strftime(make_timestamp(s.time_ms * 1000), '%H:%M') AS clock,
+       s.sms_in + s.sms_out AS sms, s.call_in + s.call_out AS calls, s.internet, c.lat, c.lon,
+       COALESCE(s.is_anomaly, FALSE) AS is_anomaly
+FROM scored s
+LEFT JOIN (SELECT square_id, min(lat) AS lat, min(lon) AS lon FROM grid_cells GROUP BY square_id) c ON s.square_id = c.square_id"""
+
+
+def run_live_feed(
+    spark: SparkSession,
+    data_dir: str,
+    model_id: int | None = None,
+    output: str | None = None,
+    trigger: str = "available",
+    records: Topic | None = None,
+    max_files_per_trigger: int | None = None,
+    n: int = 7,
+) -> tuple[DistinctRelaySink, LatestSnapshotSink]:
+    """Two chained streams: one scores the record topic and publishes to the result topic,
+    the other turns the published messages into feed records and a table of the newest ``n``.
+
+    The result topic is the first stream's log of messages.  Each stream has its own
+    checkpoint; a batch that the first repeats after a failure is published twice and
+    dropped by the second.  With an interval as ``trigger`` both keep running."""
+    out = _output(spark, output, "live-feed")
+    scoring = run_score_feed(spark, data_dir, model_id, f"{out}/scoring", trigger, records=records, max_files_per_trigger=max_files_per_trigger)
+    cells = _cells(spark, data_dir)
+    relay, newest = DistinctRelaySink(cells, f"{out}/relay"), LatestSnapshotSink(cells, f"{out}/newest", n)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        relay(batch, batch_id)
+        newest(batch, batch_id)
+
+    published = Topic(RESULT_TOPIC, path=f"{scoring.messages_dir}/batch_id=*")
+    stream = read_topic(spark, published, "earliest", max_files_per_trigger)
+    query = with_trigger(stream.writeStream.foreachBatch(show).option("checkpointLocation", f"{out}/relay/checkpoint"), trigger).start()
+    if trigger == "available":
+        finish(query)
+        cells.unpersist()
+    return relay, newest
+
+
+def live_feed_end_to_end(spark: SparkSession, data_dir: str, model_id: int | None = None, output: str | None = None) -> DataFrame:
+    """Map-and-table records of every accepted message, by way of the result topic."""
+    relay, _ = run_live_feed(spark, data_dir, model_id, output)
+    return read_batches(spark, relay.feed_dir, FEED_SCHEMA).drop("msg_offset")

@@ -45,6 +45,9 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# The log of a topic with several partitions, whose offsets count within each.
+PARTITIONED_TOPIC_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("topic_partition", T.IntegerType(), True)])
+
 # A scored record as published on the result topic.
 SCORED_FIELDS = (
     "record_id",
@@ -76,6 +79,23 @@ SCORED_SCHEMA = T.StructType(
     ]
 )
 
+# A record scored by the detector that was the newest when it arrived.
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField("record_id", T.LongType(), True),
+        T.StructField("ingest_ts", T.TimestampType(), True),
+        T.StructField("square_id", T.IntegerType(), True),
+        T.StructField("time_ms", T.LongType(), True),
+        T.StructField("country", T.IntegerType(), True),
+        T.StructField("total", T.DoubleType(), True),
+        T.StructField("hour", T.IntegerType(), True),
+        T.StructField("model_id", T.LongType(), True),
+        T.StructField("cluster", T.IntegerType(), True),
+        T.StructField("error", T.DoubleType(), True),
+        T.StructField("is_anomaly", T.BooleanType(), True),
+    ]
+)
+
 # The record shown on the live map and table.
 FEED_SCHEMA = T.StructType(
     [

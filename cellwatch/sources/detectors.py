@@ -128,6 +128,28 @@ class DetectorCatalog:
         centres = tuple(sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows))
         return _detector(settings, centres)
 
+    def in_force(self, first: int | None, last: int | None) -> list[tuple[int, int]]:
+        """(trained_at, model_id) of the detectors that were the newest at some time from
+        ``first`` to ``last``, newest first; times are microseconds since 1970.
+
+        Detectors without centres don't count; of equal times the largest id does."""
+        if last is None:
+            return []
+        at = F.unix_micros(F.col("trained_at").cast("timestamp"))
+        trained = self.models.join(self.centres.select("model_id").distinct(), "model_id", "left_semi")
+        known = trained.select(at.alias("at"), "model_id").where(F.col("at") <= F.lit(last)).orderBy(F.desc("at"), F.desc("model_id"))
+        newest: list[tuple[int, int]] = []
+        for row in known.toLocalIterator():  # ends at the first detector older than all messages
+            if not newest or row["at"] < newest[-1][0]:
+                newest.append((row["at"], row["model_id"]))
+            if row["at"] <= first:
+                break
+        return newest
+
+    def only(self, model_ids: Sequence[int]) -> "DetectorCatalog":
+        chosen = F.col("model_id").isin(list(model_ids))
+        return DetectorCatalog(self.models.where(chosen), self.centres.where(chosen))
+
     def fetch_all(self) -> list[Detector]:
         """Every detector with its centres (k rows each)."""
         grouped: dict[int, list[tuple[int, float, float]]] = {}

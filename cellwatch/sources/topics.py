@@ -3,7 +3,12 @@
 A topic is read either from Kafka or from a file-backed log: Parquet files of
 ``(msg_offset, ingest_ts, value)`` rows, which is also how a topic is archived.
 Both give a streaming DataFrame of ``msg_offset`` and ``value`` (UTF-8 text);
-message keys are dropped.  Consumed offsets are recorded in the streaming
+message keys are dropped.
+
+Offsets count within a partition of the topic, so those of several partitions repeat.
+``msg_offset`` is therefore the partition and its offset in one number, unique in the
+topic and the same for ever; in partition 0, and in a log without the column
+``topic_partition``, it is the plain offset.  Consumed offsets are recorded in the streaming
 query's checkpoint, so a restarted query resumes after the last one.
 """
 
@@ -12,15 +17,23 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.schema import TOPIC_SCHEMA
+from cellwatch.schema import PARTITIONED_TOPIC_SCHEMA
 
 RECORD_TOPIC = "realtime"
 RESULT_TOPIC = "result"
 
 
+OFFSET_BITS = 48  # 281 trillion messages in each of 32,768 partitions
+
+
+def message_position(partition: Column, offset: Column) -> Column:
+    """One number for a message of any partition, growing with the offset within each."""
+    return F.shiftleft(F.coalesce(partition, F.lit(0)).cast("bigint"), OFFSET_BITS).bitwiseOR(offset.cast("bigint"))
+
+
 @dataclass(frozen=True)
 class Topic:
     """A topic on Kafka (``servers`` set) or in a file-backed log (``path``)."""
@@ -56,14 +69,15 @@ def stream_glob(spark: SparkSession, path: str) -> str:
     return path
 
 
-def newest_offset(spark: SparkSession, topic: Topic) -> int:
-    """One past the largest offset in a file-backed topic (0 when empty)."""
-    top = spark.read.parquet(topic.path).agg(F.max("msg_offset")).first()[0]
-    return 0 if top is None else int(top) + 1
+def newest_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
+    """For each partition of a file-backed topic, one past its largest offset."""
+    log = spark.read.schema(PARTITIONED_TOPIC_SCHEMA).parquet(topic.path)
+    tops = log.groupBy(F.coalesce("topic_partition", F.lit(0)).alias("p")).agg(F.max("msg_offset").alias("top"))
+    return {r["p"]: r["top"] + 1 for r in tops.collect()}
 
 
-def fixed_start(spark: SparkSession, topic: Topic, start: str | int, folder: str) -> str | int:
-    """The offset that ``start`` meant when the query in ``folder`` first ran.
+def fixed_start(spark: SparkSession, topic: Topic, start: str | int, folder: str) -> str | int | dict[int, int]:
+    """The offsets that ``start`` meant when the query in ``folder`` first ran.
 
     "latest" is worked out once and kept beside the checkpoint, so messages that
     arrive while the query is stopped are delivered after its restart.  Kafka's
@@ -71,33 +85,41 @@ def fixed_start(spark: SparkSession, topic: Topic, start: str | int, folder: str
     """
     if start != "latest" or topic.servers:
         return start
-    kept = f"{folder}/start-offset"
-    spark.createDataFrame([(newest_offset(spark, topic),)], "msg_offset bigint").write.mode("ignore").parquet(kept)
-    return spark.read.parquet(kept).first()[0]
+    kept, schema = f"{folder}/start-offsets", "topic_partition int, msg_offset bigint"
+    spark.createDataFrame(list(newest_offsets(spark, topic).items()), schema).write.mode("ignore").parquet(kept)
+    return {r["topic_partition"]: r["msg_offset"] for r in spark.read.schema(schema).parquet(kept).collect()}
 
 
 def read_topic(
     spark: SparkSession,
     topic: Topic,
-    start: str | int = "earliest",
+    start: str | int | dict[int, int] = "earliest",
     max_files_per_trigger: int | None = None,
+    columns: tuple[str, ...] = ("msg_offset", "value"),
 ) -> DataFrame:
-    """Stream ``(msg_offset, value)`` from ``topic`` starting at ``start``.
+    """Stream ``columns`` of ``topic`` starting at ``start``.
 
     ``start`` is ``"earliest"``, ``"latest"`` (only messages that arrive after
-    the query starts) or an offset: messages with a smaller offset are skipped.
+    the query starts), an offset (messages with a smaller one are skipped) or one
+    offset for each partition.  ``columns`` may also name ``ingest_ts`` (arrival),
+    ``topic_partition`` and ``part_offset`` (the offset within the partition).
     """
     if topic.servers:
         starting = start if isinstance(start, str) else "earliest"
         raw = spark.readStream.format("kafka").options(**kafka_reader_options(topic, starting)).load()
-        out = raw.select(F.col("offset").alias("msg_offset"), F.col("value").cast("string").alias("value"))
+        log = raw.select(F.col("partition").alias("topic_partition"), F.col("offset").alias("part_offset"), F.col("timestamp").alias("ingest_ts"), F.col("value").cast("string").alias("value"))
     else:
-        reader = spark.readStream.schema(TOPIC_SCHEMA)
+        # a replayed batch of the writing job replaces its files while they are read here
+        reader = spark.readStream.schema(PARTITIONED_TOPIC_SCHEMA).option("ignoreMissingFiles", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        out = reader.parquet(stream_glob(spark, topic.path)).select("msg_offset", "value")
+        log = reader.parquet(stream_glob(spark, topic.path)).withColumnRenamed("msg_offset", "part_offset")
+        log = log.withColumn("topic_partition", F.coalesce("topic_partition", F.lit(0)))
         if start == "latest":
-            start = newest_offset(spark, topic)
+            start = newest_offsets(spark, topic)
     if isinstance(start, int):
-        out = out.where(F.col("msg_offset") >= F.lit(int(start)))
-    return out
+        log = log.where(F.col("part_offset") >= F.lit(start))
+    elif isinstance(start, dict):
+        for partition, offset in start.items():
+            log = log.where((F.col("topic_partition") != F.lit(partition)) | (F.col("part_offset") >= F.lit(offset)))
+    return log.withColumn("msg_offset", message_position(F.col("topic_partition"), F.col("part_offset"))).select(*columns)

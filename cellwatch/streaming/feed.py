@@ -15,6 +15,8 @@ from cellwatch.operators.latest import latest_distinct
 from cellwatch.schema import FEED_SCHEMA
 from cellwatch.streaming.runner import batch_path, read_batches
 
+NUMBERED_FEED = T.StructType([*FEED_SCHEMA.fields, T.StructField("batch_id", T.IntegerType())])
+
 
 @dataclass
 class RelaySink:
@@ -40,6 +42,29 @@ class RelaySink:
             messages.unpersist()
 
 
+@dataclass
+class DistinctRelaySink(RelaySink):
+    """A :class:`RelaySink` that writes each record once, however often it was published.
+
+    The feed written by earlier batches is the memory: it is read for the span of record
+    ids in this batch only, a filter that Parquet's statistics answer for most files.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        messages = batch.select("msg_offset", "value").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fresh = feed_records(messages, self.cells).dropDuplicates(["record_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+            low, high = fresh.agg(F.min("record_id"), F.max("record_id")).first()
+            written = read_batches(batch.sparkSession, self.feed_dir, NUMBERED_FEED)
+            before = written.where(F.col("record_id").between(F.lit(low), F.lit(high)) & (F.col("batch_id") < F.lit(batch_id)))
+            new = fresh.join(before.select("record_id"), "record_id", "left_anti").select(*FEED_COLUMNS)
+            new.write.mode("overwrite").parquet(batch_path(self.feed_dir, batch_id))
+            quarantined(messages).write.mode("overwrite").parquet(batch_path(self.quarantine_dir, batch_id))
+            fresh.unpersist()
+        finally:
+            messages.unpersist()
+
+
 @dataclass
 class LatestSnapshotSink:
     """``foreachBatch`` writer of one newest-records snapshot per batch.
@@ -61,8 +86,7 @@ class LatestSnapshotSink:
 
     def newest(self, spark: SparkSession) -> DataFrame:
         """The last snapshot written, by this run or an earlier one."""
-        numbered = T.StructType([*FEED_SCHEMA.fields, T.StructField("batch_id", T.IntegerType())])
-        last = read_batches(spark, self.output, numbered).agg(F.max("batch_id")).first()[0]
+        last = read_batches(spark, self.output, NUMBERED_FEED).agg(F.max("batch_id")).first()[0]
         return spark.createDataFrame([], FEED_SCHEMA) if last is None else self.snapshot(spark, last)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
