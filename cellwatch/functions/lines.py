@@ -45,7 +45,9 @@ def is_whole(text: Column) -> Column:
     """Whether a decimal number, as written, has no fraction: exact for any
     number of digits, unlike a test of the rounded double."""
     mantissa = F.regexp_extract(text, r"\A[^eE]*+", 0)
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("bigint"), F.lit(0))
+    written = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
+    beyond = F.when(written == "", 0).when(written.startswith("-"), -(2**62)).otherwise(2**62)  # no bigint: far below or above
+    exponent = F.coalesce(written.try_cast("bigint"), beyond)
     fraction = F.rtrim(F.when(mantissa.contains("."), F.substring_index(mantissa, ".", -1)).otherwise(""), F.lit("0"))
     units = F.substring_index(mantissa, ".", 1)
     zeros = F.when(fraction == "", F.length(units) - F.length(F.rtrim(units, F.lit("0")))).otherwise(0)
@@ -58,10 +60,12 @@ def split_fields(line: Column) -> Column:
     return F.split(line, "\t", -1)
 
 
-def classify_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
+def classify_lines(df: DataFrame, value_col: str = "value", fill: bool = True) -> DataFrame:
     """Add ``reason`` (null when accepted) and the eight typed CDR columns.
 
-    Typed columns are null on rejected rows; the input columns are kept.  The
+    Typed columns are null on rejected rows; the input columns are kept.  Without
+    ``fill``, missing values stay missing: empty fields are null, and so is NaN except
+    in a channel.  The
     work is laid out in projections that each compute a value once (field
     text, numeric value, verdict), so no check is repeated per output column.
     """
@@ -99,11 +103,11 @@ def classify_lines(df: DataFrame, value_col: str = "value") -> DataFrame:
         if name == "time_ms":
             ok, value = whole & F.col("_long").isNotNull(), F.col("_long")
         elif name in CHANNELS:
-            ok, value = e | nan | finite, F.when(e | nan, F.lit(0.0)).otherwise(x)
+            ok, value = e | nan | finite, F.when(e, F.lit(0.0 if fill else None)).when(nan, F.lit(0.0 if fill else float("nan"))).otherwise(x)
         else:
             in_range = (x >= F.lit(float(_INT_MIN))) & (x <= F.lit(float(_INT_MAX)))
             ok = e | nan | (whole & in_range)
-            value = F.when(e | nan, F.lit(0)).otherwise(x.cast("int"))
+            value = F.when(e | nan, F.lit(0 if fill else None)).otherwise(x.cast("int"))
         checks += [F.coalesce(ok, F.lit(False)).alias(f"_ok{i}"), value.alias(f"_v{i}")]
     v = d.select(*keep, "_line", "_n", "_t1", *checks)
     all_ok = F.col("_ok0")

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from cellwatch.schema import SCORED_SCHEMA
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
-_CORRUPT = "_corrupt_record"
 
 
 def to_json_object(cols: Sequence[str | Column]) -> Column:
@@ -27,8 +26,6 @@ def encode_scored(cols: Sequence[str] = SCORED_SCHEMA.fieldNames()) -> Column:
 # Non-numeric number tokens come back from the parser as quoted text.
 _SPECIAL_NUMBERS = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
-_INTEGER_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
-
 
 def _as_double(raw: Column) -> Column:
     out = None
@@ -37,13 +34,9 @@ def _as_double(raw: Column) -> Column:
     return out.otherwise(raw.try_cast("double"))
 
 
-def _as_whole(raw: Column, type_name: str) -> Column:
-    """An integer field: plain digits cast directly; 625.0 or 6.25E2 via their value."""
-    plain = ~(raw.contains(".") | raw.contains("e") | raw.contains("E") | raw.startswith('"'))
-    d = raw.try_cast("double")
-    lo, hi = _INTEGER_RANGES[type_name]
-    whole = d.isNotNull() & ~F.isnan(d) & (F.rint(d) == d) & (d >= F.lit(float(lo))) & (d < F.lit(float(hi)))
-    return F.when(plain, raw.try_cast(type_name)).otherwise(F.when(whole, d.cast(type_name)))
+def _as_whole(number: Column, type_name: str) -> Column:
+    """An integer from an exact decimal without a fraction, such as 625.0."""
+    return F.when(number == F.floor(number), number.try_cast(type_name))
 
 
 def json_tokens(value: str | Column = "value", schema: T.StructType = SCORED_SCHEMA) -> Column:
@@ -57,17 +50,18 @@ def json_tokens(value: str | Column = "value", schema: T.StructType = SCORED_SCH
 
 
 def json_text_fields(value: str | Column = "value", schema: T.StructType = SCORED_SCHEMA) -> Column:
-    """Parse a JSON value with every field of ``schema`` read as raw text.
+    """Parse a JSON object with the integer fields of ``schema`` as exact decimals and
+    the others as raw text.
 
-    The struct also carries ``_corrupt_record``, set when the value is not a
-    JSON object (cut-off text, an array, a bare string).
+    Null unless the value is one object and nothing else: a mark that is put behind it
+    must be found right after it.
     """
     v = F.col(value) if isinstance(value, str) else value
-    text_schema = T.StructType(
-        [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
-    return F.from_json(v, text_schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    exact = [T.DecimalType(38, 18) if isinstance(f.dataType, T.IntegralType) else T.StringType() for f in schema.fields]
+    fields = T.StructType([T.StructField(f.name, kind) for f, kind in zip(schema.fields, exact)])
+    marked = F.concat(F.lit('{"object":'), v, F.lit(',"the object ends here":true}'))
+    parsed = F.from_json(marked, T.StructType([T.StructField("object", fields), T.StructField("the object ends here", T.BooleanType())]))
+    return F.when(parsed["the object ends here"], parsed["object"])
 
 
 def typed_record(parsed: Column, tokens: Column, schema: T.StructType = SCORED_SCHEMA) -> Column:
@@ -84,21 +78,17 @@ def typed_record(parsed: Column, tokens: Column, schema: T.StructType = SCORED_S
         token = tokens.getField(field.name)
         text = parsed.getField(field.name)
         # a string such as "NaN" can pass for a double, but is no number
-        raw = F.when(token.isNotNull() & text.rlike(r'\A[-0-9"]'), text)
         dt = field.dataType
-        if isinstance(dt, T.LongType):
-            conv = _as_whole(raw, "bigint")
-        elif isinstance(dt, T.IntegerType):
-            conv = _as_whole(raw, "int")
+        if isinstance(dt, T.IntegralType):
+            conv = F.when(token.isNotNull(), _as_whole(text, dt.simpleString()))
         elif isinstance(dt, T.DoubleType):
-            conv = _as_double(raw)
+            conv = _as_double(F.when(token.isNotNull() & text.rlike(r'\A[-0-9"]'), text))
         elif isinstance(dt, T.BooleanType):
             conv = token
         else:
             conv = text.cast(dt)
         typed.append(conv.alias(field.name))
-    is_object = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
-    return F.when(is_object, F.struct(*typed))
+    return F.when(parsed.isNotNull(), F.struct(*typed))
 
 
 def geojson_point(lon: str | Column, lat: str | Column, properties: Sequence[str | Column]) -> Column:

@@ -27,13 +27,19 @@ def add_new_rows(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Append those distinct ``rows`` that the table at ``path`` lacks; return the table.
 
     Null equals null and NaN equals NaN, but null and NaN differ.  Runs that
-    write to one table must follow each other.
+    write to one table must follow each other.  Of a partitioned table only the
+    partitions that ``rows`` fall into are read, and each gets few files, however
+    many tasks write: their rows are gathered by partition, large ones split.
     """
     spark = rows.sparkSession
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
     rows.limit(0).write.mode("append").partitionBy(*partition_by).parquet(path)  # the table exists from here on
     held = spark.read.schema(schema).parquet(path).select(*rows.columns)
-    rows.subtract(held).write.mode("append").partitionBy(*partition_by).parquet(path)
+    for column in partition_by:
+        held = held.where(F.col(column).isin([r[0] for r in rows.select(column).distinct().collect()]))
+    new = rows.subtract(held)
+    gathered = new.hint("rebalance", *partition_by) if partition_by else new
+    gathered.write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*rows.columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from cellwatch.plans.history import load_history
 
 SCHEMA = (
@@ -38,3 +40,16 @@ def test_each_distinct_row_once_in_any_order(spark, tmp_path):
     assert _load(spark, f"{tmp_path}/one", FIRST, SECOND, FIRST) == want
     assert _load(spark, f"{tmp_path}/two", SECOND, FIRST) == want
     assert spark.read.parquet(f"{tmp_path}/one/no-time").count() == 1
+
+
+def test_a_load_reads_and_writes_only_its_days(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(DataFrame, "subtract", lambda a, b, plain=DataFrame.subtract: read.append(b._jdf.queryExecution().executedPlan().toString()) or plain(a, b))
+    folder = f"{tmp_path}/days"
+    for day in range(4):
+        rows = [_row(day * DAY_MS + i, float(i), "a") for i in range(400)]
+        load_history(spark.createDataFrame(rows, SCHEMA).repartition(40), folder)
+    load_history(spark.createDataFrame([_row(2 * DAY_MS, 7.0, "late")], SCHEMA), folder)
+    assert "PartitionFilters: [isnotnull(day" in read[-1] and "= 1970-01-03)]" in read[-1]
+    files = spark.read.parquet(f"{folder}/history").inputFiles()
+    assert len(files) <= 4 * 2 + 1

@@ -55,3 +55,14 @@ def test_encode_round_trip(spark):
     assert parsed["is_anomaly"] is None and set(parsed) == set(SCORED_SCHEMA.fieldNames())
     back = decoded_records(spark.createDataFrame([(1, text)], "msg_offset bigint, value string")).first()
     assert tuple(back)[1:] == data[0]
+
+
+def test_only_whole_objects_and_exact_integers(spark):
+    values = {
+        1: '{"record_id": 1} trailing', 2: '{"record_id": 2}, {"record_id": 3}', 3: '{"record_id": 3}]', 4: "null", 5: "7", 6: '"{}"', 7: '{"record_id": 3}}',
+        10: '{"record_id": 9007199254740993.0}', 11: ' {"record_id": 90071992547409930e-1, "square_id": 1.000000000001} ',
+    }
+    df = spark.createDataFrame(list(values.items()), "msg_offset bigint, value string")
+    got = {r["msg_offset"]: (r["record_id"], r["square_id"]) for r in decoded_records(df).collect()}
+    assert got == {10: (9007199254740993, None), 11: (9007199254740993, None)}
+    assert quarantined(df).count() == 7

@@ -6,7 +6,7 @@ import os
 
 from cellwatch.functions.time import clock_label, utc_day, utc_hour
 from cellwatch.session import run_folder
-from cellwatch.sources.cdr_files import read_cdr_days
+from cellwatch.sources.cdr_files import load_checked_files, read_cdr_days
 from cellwatch.sources.locations import read_locations
 
 
@@ -29,6 +29,21 @@ def test_day_files_selected_by_name(spark):
     assert [r["square_id"] for r in one] == [3]
 
 
+def test_no_line_of_a_day_file_is_lost(spark, tmp_path):
+    """Lines made up for the test: empty fields only, blank, broken, repeated, with a lone carriage return."""
+    lines = ["\t" * 7, "", "1\t5\t2\tNaN\t\t1\t1\t1", "nan\t5\t\t1\t1\t1\t1\t1\r", "1\t2", "1\t2", "1\tNaN\t1\t1\t1\t1\t1\t1", "1\r2", "1e-99999999999999999999\t5\t1\t1\t1\t1\t1\t1"]
+    file = f"{tmp_path}/in/cdr-activity-2031-03-03.tsv"
+    _write(file, "\n".join(lines) + "\n")
+    assert read_cdr_days(spark, f"{tmp_path}/in").count() == len(lines)
+    for _ in range(2):  # a second load replaces the first
+        got = load_checked_files(spark, file, f"{tmp_path}/out").collect()
+        assert len(got) == len(lines) and {r["source_file"] for r in got} == {"cdr-activity-2031-03-03.tsv"}
+    good = sorted((repr(r["square_id"]), r["time_ms"], r["country"], repr(r["sms_in"]), r["sms_out"]) for r in got if r["reason"] is None)
+    assert good == [("1", 5, 2, "nan", None), ("None", 5, None, "1.0", 1.0)]
+    bad = sorted((r["reason"], r["line"]) for r in got if r["reason"])
+    assert bad == sorted([("no_time", lines[0]), ("blank", ""), ("field_count", "1\t2"), ("field_count", "1\t2"), ("field_count", "1\r2"), ("not_a_number", lines[6]), ("not_a_number", lines[8])])
+
+
 def test_locations_with_spaces(spark):
     folder = run_folder(spark, "test-locations")
     # made-up cell locations for the test
