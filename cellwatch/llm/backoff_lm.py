@@ -106,26 +106,28 @@ def _adjacent(batches: Iterator[pa.RecordBatch], codes: WordCodes) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(words[at + 1])], ["a", "b"])
 
 
-def _frequent_part(batches: Iterator[pa.RecordBatch], terms: FrequentTerms) -> Iterator[pa.RecordBatch]:
-    """Word count, and what frequent words and pairs add to the score."""
-    for rows, lengths, words, at in _coded(batches, terms.codes):
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        known, places = terms.pair_places(words[at], words[at + 1])
-        base = np.bincount(text, terms.logs[np.maximum(words, 0)], len(lengths)) + np.maximum(lengths - 1, 0) * np.log(BACKOFF)
-        base += np.bincount(text[at[known]], terms.gains[places[known]], len(lengths))
-        pairs = np.bincount(text[at[known]], minlength=len(lengths))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(lengths), pa.array(base), pa.array(pairs)], ["doc_id", "n_words", "base", "pairs"])
+SCORED = "doc_id long, a long, b long, n_words long, base double, pairs long"
 
 
-def _other_terms(batches: Iterator[pa.RecordBatch], terms: FrequentTerms) -> Iterator[pa.RecordBatch]:
-    """The words (a, with b 0) and pairs (a, b) that are not frequent."""
+def _terms(batches: Iterator[pa.RecordBatch], terms: FrequentTerms) -> Iterator[pa.RecordBatch]:
+    """For each text one row with its word count and what frequent words and pairs add to
+    its score, and one for each word (a, with b 0) and pair (a, b) that is not frequent.
+
+    The former have a positive ``a`` and b 0, which no word or pair has."""
     for rows, lengths, words, at in _coded(batches, terms.codes):
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        at = at[~terms.pair_places(words[at], words[at + 1])[0]]
-        alone = np.flatnonzero(words < 0)
-        ids = rows.column("doc_id").take(pa.array(text[np.r_[alone, at]]))
-        second = np.r_[np.zeros(len(alone), np.int64), words[at + 1]]
-        yield pa.RecordBatch.from_arrays([ids, pa.array(words[np.r_[alone, at]]), pa.array(second)], ["doc_id", "a", "b"])
+        n = len(lengths)
+        text = np.repeat(np.arange(n), lengths)
+        known, places = terms.pair_places(words[at], words[at + 1])
+        base = np.bincount(text, terms.logs[np.maximum(words, 0)], n) + np.maximum(lengths - 1, 0) * np.log(BACKOFF)
+        base += np.bincount(text[at[known]], terms.gains[places[known]], n)
+        pairs = np.bincount(text[at[known]], minlength=n)
+        alone, others = np.flatnonzero(words < 0), at[~known]
+        first = np.r_[np.arange(1, n + 1), words[alone], words[others]]
+        second = np.r_[np.zeros(n + len(alone), np.int64), words[others + 1]]
+        ids = rows.column("doc_id").take(pa.array(np.r_[np.arange(n), text[alone], text[others]]))
+        rest = len(first) - n
+        sums = [pa.concat_arrays([pa.array(part), pa.nulls(rest, pa.array(part).type)]) for part in (lengths, base, pairs)]
+        yield pa.RecordBatch.from_arrays([ids, pa.array(first), pa.array(second), *sums], ["doc_id", "a", "b", "n_words", "base", "pairs"])
 
 
 def frequent_words(counts: DataFrame, size: int) -> DataFrame:
@@ -172,14 +174,12 @@ def score_texts(docs: DataFrame, words_at_hand: int = FREQUENT_WORDS, pairs_at_h
 
     gained = pairs.select("a", "b", (F.log(F.col("n") / total) - float(np.log(BACKOFF))).alias("gain"))
     table = without(without(gained, "a"), "b").union(rare.select("code", F.lit(0).cast("long"), "log"))
-    texts = docs.select("doc_id", "text")
-    others = texts.mapInArrow(lambda batches: _other_terms(batches, shared.value), "doc_id long, a long, b long")
-    added = others.join(table, ["a", "b"]).groupBy("doc_id").agg(F.sum("gain").alias("gain"), F.count_if(F.col("b") != 0).alias("more_pairs"))
-    whole = texts.mapInArrow(lambda batches: _frequent_part(batches, shared.value), "doc_id long, n_words long, base double, pairs long")
-    whole = whole.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("base").alias("base"), F.sum("pairs").alias("pairs"))
-    scored = whole.join(added.withColumnRenamed("doc_id", "d"), F.col("doc_id").eqNullSafe(F.col("d")), "left")
-    score = F.try_divide(F.col("base") + F.coalesce("gain", F.lit(0.0)), F.col("n_words"))
-    return scored.select("doc_id", "n_words", score.alias("score"), (F.col("pairs") + F.coalesce("more_pairs", F.lit(0))).alias("known_pairs"))
+    parts = docs.select("doc_id", "text").mapInArrow(lambda batches: _terms(batches, shared.value), SCORED)
+    added = parts.join(table, ["a", "b"], "left").where("gain IS NOT NULL OR n_words IS NOT NULL")
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("base", "gain", "pairs")]
+    found = F.count_if(F.col("gain").isNotNull() & (F.col("b") != 0))
+    scored = added.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), (sums[0] + sums[1]).alias("total"), (sums[2] + found).alias("known_pairs"))
+    return scored.select("doc_id", "n_words", F.try_divide("total", "n_words").alias("score"), "known_pairs")
 
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
