@@ -2,16 +2,17 @@
 
 A text is the multiset of its paragraphs (lines).  Every paragraph hashes to a
 wide vector and a document's fingerprint is the sum of its paragraphs' vectors
-modulo 2**16, so
+modulo powers of two, so
 
 * the order of the paragraphs does not matter,
 * a paragraph is inserted or deleted by adding or subtracting its vector,
 * fingerprints of parts add up to the fingerprint of the whole.
 
-The vector has two sections.  ``IDENTITY_LANES`` lanes hold a BLAKE2b digest of
-the paragraph: equal sums mean equal multisets.  ``LIKENESS_LANES`` lanes hold a
-signed count sketch of the paragraph's three-word shingles: the inner product
-of two documents' sketches estimates how many shingles they share.
+The vector has two sections.  ``IDENTITY_LANES`` lanes of 16 bits hold a BLAKE2b
+digest of the paragraph: equal sums mean equal multisets.  ``LIKENESS_LANES`` lanes
+hold a signed count sketch of the paragraph's three-word shingles: the inner product
+of two documents' sketches estimates how many shingles they share.  They have 32 bits,
+since one shingle can occur more than 32,767 times in a long text.
 
 Defined cases: a null text counts as empty; an empty text is one empty
 paragraph; two texts without any word have likeness 1, one of them 0.
@@ -39,7 +40,9 @@ SHINGLE_WORDS = 3
 
 
 def fingerprint(text: str | None) -> np.ndarray:
-    """The sum of the paragraphs' vectors, 256 lanes modulo 2**16."""
+    """The sum of the paragraphs' vectors.
+
+    All lanes are kept as 32-bit numbers; :func:`pack` cuts the first ones to 16 bits."""
     paragraphs = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
     digests = b"".join(hashlib.blake2b(p, digest_size=2 * IDENTITY_LANES).digest() for p in paragraphs)
     identity = np.frombuffer(digests, "<u2").reshape(-1, IDENTITY_LANES).sum(axis=0, dtype=np.int64)
@@ -47,23 +50,26 @@ def fingerprint(text: str | None) -> np.ndarray:
     lanes = (hashes % np.uint64(LIKENESS_LANES)).astype(np.int64)
     signs = 1 - 2 * (hashes >> np.uint64(63)).astype(np.int64)
     likeness = np.bincount(lanes, weights=signs, minlength=LIKENESS_LANES).astype(np.int64)
-    return np.concatenate([identity, likeness]).astype(np.uint16)
+    return np.concatenate([identity & 0xFFFF, likeness]).astype(np.uint32)
 
 
 def pack(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u2").tobytes()).decode()
+    identity, likeness = vector[:IDENTITY_LANES].astype("<u2"), vector[IDENTITY_LANES:].astype("<u4")
+    return base64.b64encode(identity.tobytes() + likeness.tobytes()).decode()
 
 
 def unpack(packed: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(packed), "<u2")
+    data = base64.b64decode(packed)
+    identity, likeness = np.frombuffer(data[: 2 * IDENTITY_LANES], "<u2"), np.frombuffer(data[2 * IDENTITY_LANES :], "<u4")
+    return np.concatenate([identity, likeness]).astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Shared shingles of two documents, 0 (none) to 1 (all), estimated."""
     if np.array_equal(a, b):
         return 1.0
-    x = a[IDENTITY_LANES:].astype(np.int16).astype(np.float64)
-    y = b[IDENTITY_LANES:].astype(np.int16).astype(np.float64)
+    x = a[IDENTITY_LANES:].astype(np.int32).astype(np.float64)
+    y = b[IDENTITY_LANES:].astype(np.int32).astype(np.float64)
     size = x @ x + y @ y
     return 1.0 if size == 0 else float(min(1.0, max(0.0, 2 * (x @ y) / size)))
 

@@ -20,12 +20,28 @@ from tests.llm.conftest import TEXTS
 
 def test_paragraph_order_and_updates():
     a, b, whole = (multiset_hash.fingerprint(t) for t in ("one two three", "four five six", "four five six\none two three"))
-    assert np.array_equal(a + b, whole)
-    assert np.array_equal(whole - b, a)
+    packed = [multiset_hash.pack(v) for v in (a + b, whole, whole - b, a)]
+    assert packed[0] == packed[1] and packed[2] == packed[3]
+    assert np.array_equal(multiset_hash.unpack(packed[3]), a)
     assert not np.array_equal(a, b)
     assert np.array_equal(multiset_hash.fingerprint(None), multiset_hash.fingerprint(""))
 
 
+def test_likeness_estimates_shared_shingles():
+    """Near the exact share, for long texts of one repeated word too."""
+    rng = np.random.default_rng(4)
+    words = [f"w{i}" for i in range(3000)]
+    for n, changed in ((300, 0.1), (3000, 0.4)):
+        a = list(rng.choice(words, n))
+        b = a[: int(n * (1 - changed))] + list(rng.choice(words, int(n * changed)))
+        shingles = [Counter(zip(t, t[1:], t[2:])) for t in (a, b)]
+        exact = 2 * sum((shingles[0] & shingles[1]).values()) / sum(map(Counter.total, shingles))
+        assert multiset_hash.likeness(*(multiset_hash.fingerprint(" ".join(t)) for t in (a, b))) == pytest.approx(exact, abs=0.15)
+    for n in (20_000, 100_000):
+        edited = "a " * (2 * n // 3) + " ".join(words)
+        assert multiset_hash.likeness(multiset_hash.fingerprint("a " * n), multiset_hash.fingerprint(edited)) > 0.8
+
+
 def test_edits_follow_the_next_lower_id(spark, odd_docs, no_docs, folder):
     got = {r["doc_id"]: r for r in multiset_hash.fingerprint_edits(spark, folder(documents=odd_docs)).collect()}
     assert len(got) == len(TEXTS)
