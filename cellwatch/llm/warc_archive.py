@@ -1,7 +1,7 @@
 """Web archive (WARC 1.1) that stores equal payloads once.
 
-Pages are written as WARC records into compressed files.  Of pages with equal
-payloads, the one with the smallest page_id becomes a ``response`` record with
+Pages are written as WARC records into compressed files of about ``FILE_BYTES`` payload.
+Payloads are equal if their SHA-256 and length are.  Of pages with equal payloads, the one with the smallest page_id becomes a ``response`` record with
 the bytes; the others become ``revisit`` records, headers that name it.
 
 Reading yields two tables: the exact header of every record, and the payloads by
@@ -15,9 +15,10 @@ the same payload are all responses; line breaks in urls are percent-encoded.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,8 @@ from cellwatch.sources.tables import read_table
 
 BREAK = "\r\n"
 MIN_SHARED_BYTES = 0  # smaller payloads are stored with every record
-RECORDS_PER_FILE = 20_000
+FILE_BYTES = 64 << 20  # payload of a file, by the mean size of a record
+BATCH_BYTES = 4 << 20  # payload read at once
 RECORD_ID = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -45,11 +47,11 @@ def write_archive(pages: DataFrame, folder: str, written_at: str, min_shared_byt
     """Write one record for each row of ``pages`` (page_id, url, payload)."""
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     records = pages.select("page_id", "url", payload.alias("payload"))
-    records = records.select("*", base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("bytes"))
+    records = records.select("*", base32_sha1(F.col("payload")).alias("digest"), F.unhex(F.sha2("payload", 256)).alias("strong"), F.octet_length("payload").alias("bytes"))
     # narrow: only digests and ids are grouped, and only pages that repeat a payload are looked up
-    groups = records.where(F.col("bytes") >= min_shared_bytes).groupBy("digest", "bytes").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    shared = groups.where("n > 1").select(F.col("digest").alias("d"), F.col("bytes").alias("b"), "first")
-    records = records.join(shared, (F.col("digest") == F.col("d")) & (F.col("bytes") == F.col("b")), "left")
+    groups = records.where(F.col("bytes") >= min_shared_bytes).groupBy("strong", "bytes").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    shared = groups.where("n > 1").select(F.col("strong").alias("d"), F.col("bytes").alias("b"), "first")
+    records = records.join(shared, (F.col("strong") == F.col("d")) & (F.col("bytes") == F.col("b")), "left")
     revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     lines = [
@@ -68,36 +70,47 @@ def write_archive(pages: DataFrame, folder: str, written_at: str, min_shared_byt
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string"))
     # the writer ends every row, and so every record, with two line breaks
     text = records.select(F.concat(header, F.lit(2 * BREAK), body).alias("record"))
-    text.write.option("lineSep", 2 * BREAK).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    mean = pages.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
+    per_file = max(1, int(FILE_BYTES / max(mean, 1024)))
+    text.write.option("lineSep", 2 * BREAK).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(folder)
 
 
 RECORD_SCHEMA = "page_id long, record_type string, refers_to long, digest string, header string, payload binary, payload_bytes long"
 
 
-def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of one uncompressed WARC file, their digests verified."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        header = data[at:end].decode("utf-8", "replace")
-        field = dict(line.split(": ", 1) for line in header.split(BREAK)[1:])
-        start, length = end + 4, int(field["Content-Length"])
-        digest = field["WARC-Payload-Digest"].removeprefix("sha1:")
-        payload = None
-        if field["WARC-Type"] == "response":
-            payload = data[start : start + length]
-            if len(payload) != length or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                raise ValueError(f"damaged payload in record {field['WARC-Record-ID']}")
+def parse_records(file: BinaryIO) -> Iterator[tuple]:
+    """The records of one WARC file, read one after another, their digests verified."""
+    while line := file.readline():
+        lines = []
+        while line != b"\r\n":
+            if not line:
+                raise ValueError("the file ends within a header")
+            lines.append(line[:-2].decode("utf-8", "replace"))
+            line = file.readline()
+        field = dict(line.split(": ", 1) for line in lines[1:])
+        length, digest = int(field["Content-Length"]), field["WARC-Payload-Digest"].removeprefix("sha1:")
+        payload = file.read(length)
+        if field["WARC-Type"] != "response":
+            payload = None
+        elif len(payload) != length or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+            raise ValueError(f"damaged payload in record {field['WARC-Record-ID']}")
         page, first = (field.get(name, "").strip("<>").removeprefix(RECORD_ID) for name in ("WARC-Record-ID", "WARC-Refers-To"))
-        yield int(page) if page else None, field["WARC-Type"], int(first) if first else None, digest, header, payload, None if payload is None else length
-        at = start + length + 4
+        yield int(page) if page else None, field["WARC-Type"], int(first) if first else None, digest, BREAK.join(lines), payload, None if payload is None else length
+        file.read(4)  # the two line breaks that end a record
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
-            data = zlib.decompress(content.as_buffer(), wbits=31)
-            yield record_batch(list(parse_records(data)), RECORD_SCHEMA)
+            rows, size = [], 0
+            with gzip.open(pa.BufferReader(content.as_buffer())) as file:
+                for record in parse_records(file):
+                    rows.append(record)
+                    size += 500 + (record[-1] or 0)
+                    if size >= BATCH_BYTES:
+                        yield record_batch(rows, RECORD_SCHEMA)
+                        rows, size = [], 0
+            yield record_batch(rows, RECORD_SCHEMA)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,18 @@ def test_archive_restores_every_record(spark, tmp_path):
     assert warc_archive.read_records(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_large_pages_give_small_files_and_batches(spark, tmp_path):
+    """Pages of several MB: no file or batch holds many of them."""
+    pages = spark.range(40).selectExpr("id AS page_id", "'http://a' AS url", "repeat(concat('page ', id % 30, ' '), 500000) AS payload")
+    warc_archive.write_archive(pages.coalesce(1), str(tmp_path / "warc"), "2031-03-03T00:00:00Z")
+    files = spark.read.format("binaryFile").load(str(tmp_path / "warc/*.gz")).select("content").toArrow().to_batches()
+    counts = [batch.num_rows for batch in warc_archive._read_files(iter(files))]
+    assert sum(counts) == 40 and max(counts) <= 12 and sum(len(b) for b in files) >= 3
+    restored = warc_archive.restore_records(warc_archive.read_records(spark, str(tmp_path / "warc")))
+    got = restored.selectExpr("page_id", "sha1(payload) AS s", "refers_to").join(pages, "page_id").where("s = sha1(payload)")
+    assert got.count() == 40 and got.where("refers_to = page_id - 30").count() == 10
+
+
 def test_targets_fill_up_to_their_limits(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, None: 200}
     sized = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, size long")
@@ -47,6 +59,20 @@ def test_mix_comes_near_its_targets(spark, folder):
     assert sorted(got) == sorted(mixing.mix_documents(spark, where).collect())
 
 
+def test_odds_lean_towards_long_documents(spark, monkeypatch):
+    """Unequal odds within a source, its target still met; the end is found through cells in cells."""
+    monkeypatch.setattr(mixing, "SORTED_ROWS", 2)
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'a' AS source", "if(id % 2 = 0, 5L, 50L) AS size")
+    more = spark.range(4000).selectExpr("id + 4000 AS doc_id", "'b' AS source", "10L AS size")
+    sized = docs.union(more)
+    plan = mixing.mixing_plan(sized, share=0.5, weights=(1, 1))
+    got = mixing.with_copies(sized, plan).where("source = 'a'").collect()
+    share = {n: sum(r["copies"] for r in got if r["size"] == n) / 2000 for n in (5, 50)}
+    assert sum(r["copies"] * r["size"] for r in got) == pytest.approx(got[0]["target"], abs=50)
+    assert 1.5 < share[50] / share[5] < 8
+    assert got == mixing.with_copies(sized.repartition(7), plan).where("source = 'a'").orderBy("doc_id").collect()
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         1: ("HTTP://WWW.Example.com/en/1?q#f", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
