@@ -82,6 +82,29 @@ def test_rules_and_classifier_part_junk_from_prose(spark, folder):
     assert scored and all(r["predicted"] == int(r["doc_id"] % 4 > 0) for r in scored)
 
 
+def test_rules_reject_junk_that_only_words_show(spark):
+    """Long hash strings, made up for this test; all labelled junk is of another kind."""
+    junk = " ".join(f"{i:060x}" for i in range(60))
+    docs, labels = labelled(spark, 1200)
+    rules = quality_rules.fit_quality_rules(docs, labels)
+    more = spark.createDataFrame([(junk,)], "text string").union(docs.where("doc_id % 4 > 0").select("text"))
+    kept = [r["kept"] for r in more.select(quality_rules.verdict_column(rules)["kept"].alias("kept")).collect()]
+    assert not kept[0] and sum(kept) >= 0.99 * (len(kept) - 1)
+
+
+def test_forest_scores_match_walking_each_tree():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3))
+    forest = quality_rules.IsolationForest.fit(x, x.min(axis=0), x.max(axis=0), trees=5, rows=64)
+    for row, score in zip(x, forest.score(x)):
+        total = 0.0
+        for node in forest.roots:
+            while forest.column[node] >= 0:
+                node = forest.child[node] + int(row[forest.column[node]] > forest.cut[node])
+            total += forest.length[node]
+        assert score == pytest.approx(2 ** (-total / 5 / forest.norm))
+
+
 def test_classifier_stage_learns_from_bad_documents_removed_before(spark, folder):
     docs, labels = labelled(spark)
     where = folder(documents=docs, labels=labels)
