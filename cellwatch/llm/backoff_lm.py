@@ -106,14 +106,15 @@ def _adjacent(batches: Iterator[pa.RecordBatch], codes: WordCodes) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(words[at + 1])], ["a", "b"])
 
 
-SCORED = "doc_id long, a long, b long, n_words long, base double, pairs long"
+# A text's sums travel among its words and pairs, as rows with a number no word has as ``a``
+# and the sum as ``b``: word count, score in units of 1/SUM_UNITS, known pairs.
+SUMS = 1 << 40
+SUM_UNITS = 1 << 24
 
 
 def _terms(batches: Iterator[pa.RecordBatch], terms: FrequentTerms) -> Iterator[pa.RecordBatch]:
-    """For each text one row with its word count and what frequent words and pairs add to
-    its score, and one for each word (a, with b 0) and pair (a, b) that is not frequent.
-
-    The former have a positive ``a`` and b 0, which no word or pair has."""
+    """The words (a, with b 0) and pairs (a, b) of each text that are not frequent, and
+    three rows with its sums: what frequent words and pairs add to its score."""
     for rows, lengths, words, at in _coded(batches, terms.codes):
         n = len(lengths)
         text = np.repeat(np.arange(n), lengths)
@@ -122,12 +123,10 @@ def _terms(batches: Iterator[pa.RecordBatch], terms: FrequentTerms) -> Iterator[
         base += np.bincount(text[at[known]], terms.gains[places[known]], n)
         pairs = np.bincount(text[at[known]], minlength=n)
         alone, others = np.flatnonzero(words < 0), at[~known]
-        first = np.r_[np.arange(1, n + 1), words[alone], words[others]]
-        second = np.r_[np.zeros(n + len(alone), np.int64), words[others + 1]]
-        ids = rows.column("doc_id").take(pa.array(np.r_[np.arange(n), text[alone], text[others]]))
-        rest = len(first) - n
-        sums = [pa.concat_arrays([pa.array(part), pa.nulls(rest, pa.array(part).type)]) for part in (lengths, base, pairs)]
-        yield pa.RecordBatch.from_arrays([ids, pa.array(first), pa.array(second), *sums], ["doc_id", "a", "b", "n_words", "base", "pairs"])
+        first = np.r_[SUMS + np.arange(3 * n), words[alone], words[others]]  # spread over many keys
+        second = np.r_[np.c_[lengths, np.rint(base * SUM_UNITS).astype(np.int64), pairs].ravel(), np.zeros(len(alone), np.int64), words[others + 1]]
+        ids = rows.column("doc_id").take(pa.array(np.r_[np.repeat(np.arange(n), 3), text[alone], text[others]]))
+        yield pa.RecordBatch.from_arrays([ids, pa.array(first), pa.array(second)], ["doc_id", "a", "b"])
 
 
 def frequent_words(counts: DataFrame, size: int) -> DataFrame:
@@ -174,11 +173,13 @@ def score_texts(docs: DataFrame, words_at_hand: int = FREQUENT_WORDS, pairs_at_h
 
     gained = pairs.select("a", "b", (F.log(F.col("n") / total) - float(np.log(BACKOFF))).alias("gain"))
     table = without(without(gained, "a"), "b").union(rare.select("code", F.lit(0).cast("long"), "log"))
-    parts = docs.select("doc_id", "text").mapInArrow(lambda batches: _terms(batches, shared.value), SCORED)
-    added = parts.join(table, ["a", "b"], "left").where("gain IS NOT NULL OR n_words IS NOT NULL")
-    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("base", "gain", "pairs")]
+    parts = docs.select("doc_id", "text").mapInArrow(lambda batches: _terms(batches, shared.value), "doc_id long, a long, b long")
+    added = parts.join(table, ["a", "b"], "left").where(f"gain IS NOT NULL OR a >= {SUMS}")
+    kind = F.when(F.col("a") >= SUMS, (F.col("a") - SUMS) % 3)
+    n_words, base, pairs = (F.coalesce(F.sum(F.when(kind == i, F.col("b"))), F.lit(0)) for i in range(3))
+    total = base / SUM_UNITS + F.coalesce(F.sum("gain"), F.lit(0.0))
     found = F.count_if(F.col("gain").isNotNull() & (F.col("b") != 0))
-    scored = added.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), (sums[0] + sums[1]).alias("total"), (sums[2] + found).alias("known_pairs"))
+    scored = added.groupBy("doc_id").agg(n_words.alias("n_words"), total.alias("total"), (pairs + found).alias("known_pairs"))
     return scored.select("doc_id", "n_words", F.try_divide("total", "n_words").alias("score"), "known_pairs")
 
 
