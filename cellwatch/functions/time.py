@@ -25,6 +25,12 @@ def utc_hour(time_ms: str | Column) -> Column:
     return F.floor(ms_of_day / F.lit(MS_PER_HOUR)).cast("int")
 
 
+def hour_start(time_ms: str | Column) -> Column:
+    """Start of the full UTC hour that holds a time, in epoch milliseconds."""
+    t = _col(time_ms)
+    return F.try_subtract(t, F.pmod(t, F.lit(MS_PER_HOUR)))
+
+
 def utc_day(time_ms: str | Column) -> Column:
     """UTC calendar date of an epoch-millisecond time."""
     t = _col(time_ms)

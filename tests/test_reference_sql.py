@@ -37,6 +37,8 @@ CASES = {
     "anomalies_by_country": (monitoring.anomalies_by_country, monitoring.ANOMALIES_PER_COUNTRY_SQL),
     "late_records_by_file": (monitoring.late_records_by_file, monitoring.LATE_RECORDS_SQL),
     "cell_hour_profile": (monitoring.cell_hour_profile, monitoring.CELL_HOURS_SQL),
+    "cell_hour_deviation": (monitoring.cell_hour_deviation, monitoring.CELL_DEVIATIONS_SQL),
+    "silent_cells": (monitoring.silent_cells, monitoring.SILENT_CELLS_SQL),
     "parse_cdr_lines": (intake.parse_cdr_lines, intake.RAW_FIELDS_SQL),
     "row_index": (intake.row_index, intake.MESSAGE_POSITIONS_SQL),
     "coerce_fields": (intake.coerce_fields, intake.ACCEPTED_LINES_SQL),
