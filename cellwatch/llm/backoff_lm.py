@@ -29,7 +29,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import HASH_SEED, materialize
+from cellwatch.llm.common import HASH_SEED
+from cellwatch.session import materialize
 from cellwatch.sources.tables import read_table
 
 FREQUENT_WORDS = 200_000  # looked up without a join, at most

@@ -10,8 +10,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.session import run_folder
-
 # A word is a run of characters other than space, tab, newline, vertical tab,
 # form feed and carriage return: what ``bytes.split()`` separates by.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -37,13 +35,6 @@ def record_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     )
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: its lineage ends there."""
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: str | Column) -> Column:
     """True for the fifth of the ids that no model may learn from."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

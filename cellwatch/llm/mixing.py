@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import WORD_PATTERN, materialize
+from cellwatch.llm.common import WORD_PATTERN
+from cellwatch.session import materialize
 from cellwatch.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwatch.llm.common import bounded_sample, held_out, materialize
+from cellwatch.llm.common import bounded_sample, held_out
 from cellwatch.llm.text_statistics import STATISTICS, features, statistics_column, text_statistics
+from cellwatch.session import materialize
 from cellwatch.sources.tables import read_table
 
 FIT_ROWS = 30_000  # labelled documents to learn from, at most

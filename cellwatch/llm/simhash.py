@@ -28,8 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwatch.llm.common import materialize, shingle_hashes
-from cellwatch.llm.components import connected_components
+from cellwatch.llm.common import shingle_hashes
+from cellwatch.operators.components import connected_components
+from cellwatch.session import materialize
 from cellwatch.sources.tables import read_table
 
 BITS = 64
