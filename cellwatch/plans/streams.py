@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellwatch.functions.activity import total_activity
+from cellwatch.functions.time import utc_hour
 from cellwatch.operators.location import unique_locations
 from cellwatch.plans.intake import LINE_CHECKS
 from cellwatch.plans.oracle_sql import nearest_centre_sql
+from cellwatch.plans.training import DEFAULT_SEED, TRAINING_FILE, day_features, store_day_detector
 from cellwatch.schema import CURRENT_SCHEMA, FEED_SCHEMA, SCORED_FIELDS, SCORED_SCHEMA
 from cellwatch.session import run_folder
 from cellwatch.sources import tables
 from cellwatch.sources.detectors import DetectorCatalog
 from cellwatch.sources.topics import RECORD_TOPIC, RESULT_TOPIC, Topic, fixed_start, read_topic
+from cellwatch.streaming.cell_hours import CellHourSink, cell_hours
 from cellwatch.streaming.feed import DistinctRelaySink, LatestSnapshotSink, RelaySink
-from cellwatch.streaming.runner import finish, read_batches, with_trigger
-from cellwatch.streaming.score_feed import CurrentDetectorSink, ScoreFeedSink, score_lines
+from cellwatch.streaming.runner import finish, read_batches, state_on_disk, with_trigger
+from cellwatch.streaming.score_feed import CurrentDetectorSink, ScoreFeedSink, feature_lines, score_lines
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
+TRAINED_SCHEMA = T.StructType([T.StructField("model_id", T.LongType(), True)])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("msg_offset", T.LongType(), True),
@@ -176,6 +181,77 @@ def score_feed_current_detector(spark: SparkSession, data_dir: str, output: str
     return read_batches(spark, sink.scored_dir, CURRENT_SCHEMA)
 
 
+def train_and_score_feed(
+    spark: SparkSession,
+    data_dir: str,
+    training_file: str = TRAINING_FILE,
+    seed: int = DEFAULT_SEED,
+    store: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+    records: Topic | None = None,
+) -> DataFrame:
+    """Train a distance detector on one day, add it to ``store``, and score the record topic with it.
+
+    Each record comes with the position of its nearest centre and the detector's threshold.
+    A restart with the same ``output`` goes on with the detector that its first run trained."""
+    out = _output(spark, output, "train-and-score")
+    store = store or f"{out}/detectors"
+    chosen = read_batches(spark, f"{out}/trained", TRAINED_SCHEMA).first()
+    if chosen is None:
+        points = day_features(spark, data_dir, training_file)
+        model_id, _ = store_day_detector(spark, points, store, training_file, seed)
+        spark.createDataFrame([(model_id,)], TRAINED_SCHEMA).write.parquet(f"{out}/trained")
+    else:
+        model_id = chosen["model_id"]
+    sink = run_score_feed(spark, data_dir, model_id, out, store=store, records=records, max_files_per_trigger=max_files_per_trigger)
+    centres = DetectorCatalog.from_store(spark, store).centre_table(model_id)
+    centres = centres.select("cluster", F.col("total").alias("centre_total"), F.col("hour").cast("double").alias("centre_hour"), "threshold")
+    scored = read_batches(spark, sink.scored_dir, SCORED_SCHEMA).withColumns({"total": total_activity(fill=False), "hour": utc_hour("time_ms")})
+    columns = (*SCORED_FIELDS[:-3], "total", "hour", "cluster", "centre_total", "centre_hour", "error", "threshold", "is_anomaly")
+    return scored.join(F.broadcast(centres), "cluster", "left").select(*columns)  # a detector has at most k centres
+
+
+LIVE_ACTIVITY_SQL = f"""WITH {LINE_CHECKS},
+records AS (SELECT DISTINCT square_id, time_ms, country, sms_in, sms_out, call_in, call_out, internet FROM accepted)
+SELECT square_id, CAST(floor(time_ms / 3600000) AS BIGINT) * 3600000 AS hour_ms, count(*) AS records,
+       sum(sms_in + sms_out) AS sms, sum(call_in + call_out) AS calls, sum(internet) AS internet
+FROM records GROUP BY 1, 2"""
+
+
+def run_live_activity(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trigger: str = "available",
+    records: Topic | None = None,
+    max_files_per_trigger: int | None = None,
+) -> CellHourSink:
+    """Keep the hourly activity of each cell up to date from the record topic.
+
+    A record may come again, or for the first time, after any delay, so the query's state holds a
+    row for each record ever seen; it lives in RocksDB, on disk, with its log in the checkpoint.
+    Lines that don't fit are set aside by a second query."""
+    out = _output(spark, output, "live-activity")
+    sink = CellHourSink(out)
+    topic = records or record_topic(data_dir)
+    accepted, _ = feature_lines(read_topic(spark, topic, "earliest", max_files_per_trigger))
+    _, rejected = feature_lines(read_topic(spark, topic, "earliest", max_files_per_trigger))
+    hours = cell_hours(accepted).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
+    aside = rejected.writeStream.format("parquet").option("path", sink.quarantine_dir).option("checkpointLocation", f"{out}/quarantine-checkpoint")
+    with state_on_disk(spark):
+        queries = [with_trigger(hours, trigger).start(), with_trigger(aside, trigger).start()]
+    if trigger == "available":
+        for query in queries:
+            finish(query)
+    return sink
+
+
+def live_activity_by_cell(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Records, SMS, calls and internet traffic of each cell and UTC hour, each record once."""
+    return run_live_activity(spark, data_dir, output).current(spark)
+
+
 def merge_topic_partitions(spark: SparkSession, topic: Topic, output: str | None = None) -> DataFrame:
     """All partitions of a topic as one table whose ``record_id`` no two messages share,
     though offsets repeat between partitions."""

@@ -48,6 +48,7 @@ CASES = {
     "stream_score_feed": (streams.stream_score_feed, streams.STREAM_SCORED_SQL),
     "score_feed_current_detector": (streams.score_feed_current_detector, streams.CURRENT_DETECTOR_SQL),
     "live_feed_end_to_end": (streams.live_feed_end_to_end, streams.FEED_FROM_RECORDS_SQL),
+    "live_activity_by_cell": (streams.live_activity_by_cell, streams.LIVE_ACTIVITY_SQL),
     "stream_quarantine": (streams.stream_quarantine, streams.QUARANTINED_LINES_SQL),
     "consume_cdr_topic": (streams.consume_cdr_topic, streams.RECORD_TOPIC_SQL),
     "consume_results_topic": (streams.consume_results_topic, streams.RESULT_TOPIC_SQL),
