@@ -28,7 +28,7 @@ from cellwatch.sources.topics import RECORD_TOPIC, RESULT_TOPIC, Topic, fixed_st
 from cellwatch.streaming.cell_hours import CellHourSink, cell_hours
 from cellwatch.streaming.feed import DistinctRelaySink, LatestSnapshotSink, RelaySink
 from cellwatch.streaming.runner import finish, read_batches, state_on_disk, with_trigger
-from cellwatch.streaming.score_feed import CurrentDetectorSink, ScoreFeedSink, feature_lines, score_lines
+from cellwatch.streaming.score_feed import ConsoleSink, CurrentDetectorSink, ScoreFeedSink, feature_lines
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 TRAINED_SCHEMA = T.StructType([T.StructField("model_id", T.LongType(), True)])
@@ -268,16 +268,10 @@ def sink_console(
     """Print the first rows of every scored micro-batch; return rows per batch."""
     detector = DetectorCatalog.from_tables(spark, data_dir).fetch(model_id)
     out = _output(spark, output, "console")
-    scored, _ = score_lines(read_topic(spark, record_topic(data_dir), "earliest"), detector)
-    writer = (
-        scored.writeStream.format("console")
-        .option("numRows", int(rows))
-        .option("truncate", "false")
-        .option("checkpointLocation", f"{out}/checkpoint")
-    )
-    query = finish(with_trigger(writer, "available").start())
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+    sink = ConsoleSink(detector, int(rows))
+    writer = read_topic(spark, record_topic(data_dir), "earliest").writeStream.foreachBatch(sink)
+    finish(with_trigger(writer.option("checkpointLocation", f"{out}/checkpoint"), "available").start())
+    return spark.createDataFrame(sorted(sink.messages.items()), "batch_id bigint, input_rows bigint")
 
 
 def consume_cdr_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ of the results is at-least-once.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -85,6 +85,25 @@ class ScoreFeedSink:
             lines.unpersist()
 
 
+@dataclass
+class ConsoleSink:
+    """``foreachBatch`` printer of the first ``rows`` scored records of each batch, by record id.
+
+    All records are scored where they lie; only the printed ones come to the driver.
+    ``messages`` says how many messages each batch held, rejected ones included.
+    """
+
+    detector: Detector
+    rows: int = 10
+    messages: dict[int, int] = field(default_factory=dict)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        scored, _ = score_lines(batch, self.detector)
+        print(f"Batch: {batch_id}")
+        scored.orderBy("record_id").limit(self.rows).show(self.rows, truncate=False)
+        self.messages[batch_id] = batch.count()
+
+
 @dataclass
 class CurrentDetectorSink:
     """``foreachBatch`` writer of records scored by the detector in force at their arrival.

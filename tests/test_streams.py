@@ -11,7 +11,7 @@ from cellwatch.sources.detectors import Detector
 from cellwatch.sources.topics import Topic, read_topic
 from cellwatch.streaming.feed import LatestSnapshotSink
 from cellwatch.streaming.runner import finish, read_batches, with_trigger
-from cellwatch.streaming.score_feed import ScoreFeedSink, score_lines
+from cellwatch.streaming.score_feed import ConsoleSink, ScoreFeedSink, score_lines
 from cellwatch.schema import FEED_SCHEMA, SCORED_SCHEMA
 
 
@@ -59,3 +59,13 @@ def test_latest_snapshot_independent_of_batches(spark, sf0001):
     want = latest_distinct(feed_records(spark.read.parquet(table), cells), "record_id", "msg_offset", 7)
     assert got == sorted(r["msg_offset"] for r in want.collect())
     assert read_batches(spark, f"{base}/snapshots/batch_id={last}", FEED_SCHEMA).count() == 7
+
+
+def test_console_gets_only_the_first_records(spark, capsys):
+    line = "1\\t{}\\t39\\t1.0\\t\\t\\t\\t2.0"
+    lines = spark.range(1000, 0, -1, 4).selectExpr("id AS msg_offset", f"format_string('{line.replace('{}', '%d')}', id * 600000) AS value")
+    sink = ConsoleSink(Detector(model_id=1, centres=((0, 3.0, 6.0),), threshold=1.0), 2)
+    sink(lines.unionByName(lines.selectExpr("msg_offset + 1000 AS msg_offset", "'odd' AS value")), 4)
+    printed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert printed == ["record_id", "1", "2"]
+    assert sink.messages == {4: 2000}
