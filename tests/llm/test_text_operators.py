@@ -105,6 +105,18 @@ def test_forest_scores_match_walking_each_tree():
         assert score == pytest.approx(2 ** (-total / 5 / forest.norm))
 
 
+def test_forest_counts_every_labelled_document(spark):
+    """The distributed counts equal those of one array of all rows, more than any one tree needs."""
+    x = np.random.default_rng(5).normal(size=(30_000, 3))
+    rows = spark.createDataFrame([(r.tolist(),) for r in x], "x array<double>")
+    low, high = x.min(axis=0), x.max(axis=0)
+    grown = quality_rules.grow_forest(rows, len(x), (0, 2), low[[0, 2]], high[[0, 2]])
+    alone = quality_rules.IsolationForest.fit(x[:, [0, 2]], low[[0, 2]], high[[0, 2]])
+    for part in ("column", "cut", "child", "length"):
+        assert np.array_equal(getattr(grown, part), getattr(alone, part))
+    assert grown.rows_at(x[:, [0, 2]], 0).sum() == len(x) * len(grown.roots)
+
+
 def test_classifier_stage_learns_from_bad_documents_removed_before(spark, folder):
     docs, labels = labelled(spark)
     where = folder(documents=docs, labels=labels)
