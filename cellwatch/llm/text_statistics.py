@@ -77,7 +77,7 @@ def text_statistics(text: str | None) -> TextStatistics:
 @F.arrow_udf(STATISTICS_TYPE)
 def statistics_column(text: pa.Array) -> pa.Array:
     """The statistics of each text."""
-    values = np.array([astuple(text_statistics(t)) for t in text.to_pylist()], np.int64).reshape(len(text), -1)
+    values = np.array([astuple(text_statistics(t.as_py())) for t in text], np.int64).reshape(len(text), -1)
     return pa.StructArray.from_arrays([pa.array(c) for c in values.T], list(STATISTICS))
 
 

@@ -82,6 +82,12 @@ def test_rules_and_classifier_part_junk_from_prose(spark, folder):
     assert scored and all(r["predicted"] == int(r["doc_id"] % 4 > 0) for r in scored)
 
 
+def test_rules_join_labels_with_features_not_texts(spark):
+    docs, labels = labelled(spark, 8)
+    plan = quality_rules.labelled_features(docs, labels)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join") < plan.index("ArrowEvalPython")  # the join stands above what it reads
+
+
 def test_rules_reject_junk_that_only_words_show(spark):
     """Long hash strings, made up for this test; all labelled junk is of another kind."""
     junk = " ".join(f"{i:060x}" for i in range(60))
