@@ -16,6 +16,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -35,8 +37,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # other marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_PIECES = 500_000  # encoded pieces a process remembers (about 130 MB) before it starts afresh
-KEPT_PAIRS = 500_000
+KEPT_PIECES = 100_000  # encoded pieces a process remembers (about 30 MB) before it starts afresh
+KEPT_PAIRS = 200_000
 
 
 class PieceCodes(dict):
@@ -165,6 +167,16 @@ def load_encoder(rank_lines: bytes) -> BytePairEncoder:
     return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def id_lists(texts: Iterable[str | None], encoder: BytePairEncoder) -> pa.ListArray:
+    """Token ids of each text.  All ids go to one buffer of 4 bytes each, a text at a time:
+    a batch of long texts has millions of them."""
+    ids, ends = array("i"), array("i", [0])
+    for text in texts:
+        ids.extend(encoder.encode(text or ""))
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.int32))
+
+
 def encode_texts(docs: DataFrame, path: str | None = None, text: str = "text") -> Column:
     """A column with the token ids (array of int) of each text of ``docs``."""
     with open(rank_file(path), "rb") as file:
@@ -172,10 +184,7 @@ def encode_texts(docs: DataFrame, path: str | None = None, text: str = "text") -
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        encode = load_encoder(ranks.value).encode
-        lists = [np.array(encode(t or ""), np.int32) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *lists]))
+        return id_lists((t.as_py() for t in texts), load_encoder(ranks.value))
 
     return ids(F.col(text))
 
@@ -207,8 +216,8 @@ def token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -
     def digests(texts: pa.Array) -> pa.Array:
         coder = load_encoder(ranks.value)
         rows = []
-        for text in texts.to_pylist():
-            ids = coder.encode(text or "")
+        for text in texts:
+            ids = coder.encode(text.as_py() or "")
             listed = " ".join(map(coder.label.__getitem__, ids)).encode()
             rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
         columns = zip(*rows) if rows else ((), (), ())

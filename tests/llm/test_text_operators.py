@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -165,6 +166,19 @@ def test_languages(spark, odd_docs, no_docs, folder):
     assert language_id.fit_language_model(no_docs).predict(["text"]) == [("und", 0.0, False)]
 
 
+def test_a_batch_of_long_texts_takes_little_more_than_its_ids():
+    """Invented text: 200 copies of 20,000 words, 4 million ids."""
+    coder = byte_bpe.load_encoder(open(byte_bpe.rank_file(), "rb").read())
+    text = " the river" * 10_000
+    ids = coder.encode(text)
+    tracemalloc.start()
+    lists = byte_bpe.id_lists((text for _ in range(200)), coder)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lists[199].as_py() == ids and lists.flatten().nbytes == 4 * 200 * len(ids)
+    assert most < 1.5 * lists.flatten().nbytes
+
+
 def test_bpe_equals_merging_by_rank(spark, odd_docs, no_docs, folder):
     lines = open(byte_bpe.rank_file(), "rb").read()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
