@@ -1,7 +1,8 @@
 """Fitting distance detectors with Spark ML k-means.
 
-Points are the unscaled pairs (total, hour).  The points are persisted while
-k-means iterates over them (each iteration is a pass), and released after.
+Points are the unscaled pairs (total, hour).  Spark's k-means keeps them while it
+iterates (each iteration is a pass) and releases them after, but only if their table
+isn't persisted itself: a persisted one is unpacked row by row again in every pass.
 Cost and threshold are recomputed from the returned centres with the same
 scoring expression used everywhere else, so a stored detector reproduces them
 exactly.
@@ -96,13 +97,10 @@ def fit_detector(
     **settings,
 ) -> Fit:
     """Fit k-means on (total, hour) points; threshold = the largest training score."""
-    vectors = spread(as_vectors(points)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        started = time.time()
-        centres = fit_centres(vectors, k, max_iter, seed)
-        seconds = time.time() - started
-    finally:
-        vectors.unpersist()
+    vectors = spread(as_vectors(points))
+    started = time.time()
+    centres = fit_centres(vectors, k, max_iter, seed)
+    seconds = time.time() - started
     draft = Detector.from_points(centres, None, k=int(k), max_iter=int(max_iter), **settings)
     cost, threshold = cost_and_threshold(points, draft)
     detector = Detector.from_points(centres, threshold, k=int(k), max_iter=int(max_iter), **settings)

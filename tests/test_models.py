@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.clustering import KMeans
 
 from cellwatch.operators.contrast import class_counts, fit_contrast_detector
 from cellwatch.operators.kmeans import elbow, fit_detector
@@ -56,6 +57,15 @@ def test_elbow_laws(spark):
             assert cost == 0
 
 
+def test_k_means_keeps_the_points_itself(spark, monkeypatch):
+    """It does so only for a table that isn't persisted; others are unpacked again in every pass."""
+    levels, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, vectors: levels.append(vectors.storageLevel) or fit(self, vectors))
+    pts = spark.createDataFrame([(float(i), i % 3) for i in range(20)], "total double, hour int")
+    fit_detector(pts, k=2, max_iter=2, seed=1, model_id=9)
+    assert len(levels) == 1 and not any(level.useMemory or level.useDisk for level in levels)
+
+
 def test_contrast_with_two_classifiers(spark):
     rows = [(200.0 + (i % 13) if 8 <= i % 24 <= 21 else 10.0 + (i % 5), i % 24) for i in range(2000)]
     real = spark.createDataFrame(rows, "total double, hour int")
