@@ -113,19 +113,17 @@ def elbow(
 ) -> list[tuple[int, int, float]]:
     """(k, centres returned, cost) per candidate k.
 
-    The fits share one persisted copy of the points and run as concurrent
+    The fits start from one persisted copy of the points and run as concurrent
     Spark jobs, so small fits fill the cluster together.
     """
-    vectors = spread(as_vectors(points)).persist(StorageLevel.MEMORY_AND_DISK)
     cached = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def one(k: int) -> tuple[int, int, float]:
-            centres = fit_centres(vectors, k, max_iter, seed)
+            centres = fit_centres(as_vectors(cached), k, max_iter, seed)
             cost, _ = cost_and_threshold(cached, Detector.from_points(centres, None))
             return int(k), len(centres), float(cost or 0.0)
 
         with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
             return list(pool.map(one, ks))
     finally:
-        vectors.unpersist()
         cached.unpersist()

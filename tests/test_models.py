@@ -63,7 +63,8 @@ def test_k_means_keeps_the_points_itself(spark, monkeypatch):
     monkeypatch.setattr(KMeans, "fit", lambda self, vectors: levels.append(vectors.storageLevel) or fit(self, vectors))
     pts = spark.createDataFrame([(float(i), i % 3) for i in range(20)], "total double, hour int")
     fit_detector(pts, k=2, max_iter=2, seed=1, model_id=9)
-    assert len(levels) == 1 and not any(level.useMemory or level.useDisk for level in levels)
+    elbow(pts, [2, 3], max_iter=2, seed=1)
+    assert len(levels) == 3 and not any(level.useMemory or level.useDisk for level in levels)
 
 
 def test_contrast_with_two_classifiers(spark):
