@@ -1,8 +1,7 @@
 """Fitting distance detectors with Spark ML k-means.
 
-Points are the unscaled pairs (total, hour).  Spark's k-means keeps them while it
-iterates (each iteration is a pass) and releases them after, but only if their table
-isn't persisted itself: a persisted one is unpacked row by row again in every pass.
+Points are the unscaled pairs (total, hour).  The points are persisted while
+k-means iterates over them (each iteration is a pass), and released after.
 Cost and threshold are recomputed from the returned centres with the same
 scoring expression used everywhere else, so a stored detector reproduces them
 exactly.
@@ -79,7 +78,9 @@ def fit_centres(vectors: DataFrame, k: int, max_iter: int, seed: int | None) ->
     km = KMeans(k=int(k), maxIter=int(max_iter), initMode="k-means||", featuresCol="features")
     if seed is not None:
         km = km.setSeed(int(seed))
-    model = km.fit(vectors)
+    # K-means unpacks a persisted table row by row in every pass, but keeps the points of any other
+    # table itself.  The further column makes this another table, with the same rows in the same order.
+    model = km.fit(vectors.select("features", F.lit(1.0).alias("weight")))
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
@@ -97,10 +98,13 @@ def fit_detector(
     **settings,
 ) -> Fit:
     """Fit k-means on (total, hour) points; threshold = the largest training score."""
-    vectors = spread(as_vectors(points))
-    started = time.time()
-    centres = fit_centres(vectors, k, max_iter, seed)
-    seconds = time.time() - started
+    vectors = spread(as_vectors(points)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        started = time.time()
+        centres = fit_centres(vectors, k, max_iter, seed)
+        seconds = time.time() - started
+    finally:
+        vectors.unpersist()
     draft = Detector.from_points(centres, None, k=int(k), max_iter=int(max_iter), **settings)
     cost, threshold = cost_and_threshold(points, draft)
     detector = Detector.from_points(centres, threshold, k=int(k), max_iter=int(max_iter), **settings)
@@ -113,17 +117,19 @@ def elbow(
 ) -> list[tuple[int, int, float]]:
     """(k, centres returned, cost) per candidate k.
 
-    The fits start from one persisted copy of the points and run as concurrent
+    The fits share one persisted copy of the points and run as concurrent
     Spark jobs, so small fits fill the cluster together.
     """
+    vectors = spread(as_vectors(points)).persist(StorageLevel.MEMORY_AND_DISK)
     cached = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def one(k: int) -> tuple[int, int, float]:
-            centres = fit_centres(as_vectors(cached), k, max_iter, seed)
+            centres = fit_centres(vectors, k, max_iter, seed)
             cost, _ = cost_and_threshold(cached, Detector.from_points(centres, None))
             return int(k), len(centres), float(cost or 0.0)
 
         with ThreadPoolExecutor(max_workers=max(1, int(parallel))) as pool:
             return list(pool.map(one, ks))
     finally:
+        vectors.unpersist()
         cached.unpersist()
