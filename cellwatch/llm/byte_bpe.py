@@ -37,21 +37,25 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # other marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_PIECES = 100_000  # encoded pieces a process remembers (about 30 MB) before it starts afresh
-KEPT_PAIRS = 200_000
+KEPT_PIECES = 125_000  # encoded pieces in each of the two sets a process remembers (about 65 MB in all)
+KEPT_PAIRS = 250_000
 
 
 class PieceCodes(dict):
-    """Token ids of pieces already seen; others are encoded when asked for."""
+    """Token ids of pieces already seen; others are encoded when asked for.
+
+    A full set becomes the older one, from which pieces still in use come back."""
 
     def __init__(self, encoder: BytePairEncoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= KEPT_PIECES:
+            self.older = dict(self)
             self.clear()
-        codes = self[piece] = self.encoder.encode_piece(piece.encode("utf-8", "surrogatepass"))
+        codes = self[piece] = self.older.get(piece) or self.encoder.encode_piece(piece.encode("utf-8", "surrogatepass"))
         return codes
 
 
