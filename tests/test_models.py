@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
-from cellwatch.operators.contrast import class_counts, fit_contrast_detector
+from cellwatch.operators.contrast import class_counts, fit_contrast_detector, random_forest
 from cellwatch.operators.kmeans import elbow, fit_detector
 from cellwatch.operators.scoring import score
 from cellwatch.session import run_folder
@@ -74,3 +76,18 @@ def test_contrast_with_two_classifiers(spark):
         detector = fit_contrast_detector(real, clf, seed=4)
         counts = {r["class"]: r["rows"] for r in class_counts(detector.predict(real)).collect()}
         assert set(counts) <= {0, 1} and sum(counts.values()) == 2000
+
+
+def test_trees_are_looked_up_not_walked(spark):
+    """One look-up gives what the model says, on split points and beside them too; other models answer themselves."""
+    rows = [(200.0 + (i % 13) if 8 <= i % 24 <= 21 else 10.0 + (i % 5), i % 24) for i in range(600)]
+    real = spark.createDataFrame(rows, "total double, hour int")
+    detector = fit_contrast_detector(real, random_forest(3, numTrees=5, maxDepth=6, maxBins=64), seed=4)
+    totals = [x for p in detector.table.points[0] for x in (p, np.nextafter(p, np.inf), np.nextafter(p, -np.inf))]
+    probes = spark.createDataFrame([(float(t), h) for t in [*totals, -1.0, 1e9, float("inf")] for h in range(24)], "total double, hour int")
+    own = detector._classify(probes).withColumnRenamed("prediction", "own")
+    judged = detector.predict(own)
+    assert judged.where(F.col("own") != F.col("prediction")).count() == 0
+    assert judged.select("prediction").distinct().count() == 2
+    assert "UDF(" not in judged.select("prediction")._jdf.queryExecution().optimizedPlan().toString()
+    assert fit_contrast_detector(real, LogisticRegression(maxIter=5), seed=4).table is None
