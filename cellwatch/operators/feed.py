@@ -23,14 +23,22 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
 def decoded_records(messages: DataFrame) -> DataFrame:
     """Typed scored records of the messages whose value is a JSON object."""
-    dec = decode_messages(messages)
-    return rows_where(dec, F.col("rec").isNotNull()).select("msg_offset", "rec.*")
+    return readable(decode_messages(messages))
+
+
+def readable(decoded: DataFrame) -> DataFrame:
+    """:func:`decoded_records` of messages that :func:`decode_messages` has decoded."""
+    return rows_where(decoded, F.col("rec").isNotNull()).select("msg_offset", "rec.*")
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
     """Messages whose value is not a JSON object, unchanged."""
-    dec = decode_messages(messages)
-    return rows_where(dec, F.col("rec").isNull()).select("msg_offset", "value")
+    return unreadable(decode_messages(messages))
+
+
+def unreadable(decoded: DataFrame) -> DataFrame:
+    """:func:`quarantined` for messages that are decoded already."""
+    return rows_where(decoded, F.col("rec").isNull()).select("msg_offset", "value")
 
 
 def feed_records(messages: DataFrame, cells: DataFrame) -> DataFrame:
@@ -39,7 +47,12 @@ def feed_records(messages: DataFrame, cells: DataFrame) -> DataFrame:
     A missing or null channel counts as 0 (a NaN stays NaN); the flag is false
     when missing; the location comes from a broadcast of the cell list.
     """
-    recs = decoded_records(messages)
+    return located(decode_messages(messages), cells)
+
+
+def located(decoded: DataFrame, cells: DataFrame) -> DataFrame:
+    """:func:`feed_records` of messages that are decoded already."""
+    recs = readable(decoded)
     sums = channel_sums(fill_nan=False)
     shaped = recs.select(
         "msg_offset",

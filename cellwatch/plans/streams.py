@@ -10,12 +10,14 @@ checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwatch.functions.activity import total_activity
 from cellwatch.functions.time import utc_hour
+from cellwatch.operators.feed import decode_messages, located
 from cellwatch.operators.location import unique_locations
 from cellwatch.plans.intake import LINE_CHECKS
 from cellwatch.plans.oracle_sql import nearest_centre_sql
@@ -392,8 +394,12 @@ def run_live_feed(
     relay, newest = DistinctRelaySink(cells, f"{out}/relay"), LatestSnapshotSink(cells, f"{out}/newest", n)
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        relay(batch, batch_id)
-        newest(batch, batch_id)
+        decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            relay.add(decoded, batch_id)
+            newest.add(located(decoded, cells), batch_id)
+        finally:
+            decoded.unpersist()
 
     published = Topic(RESULT_TOPIC, path=f"{scoring.messages_dir}/batch_id=*")
     stream = read_topic(spark, published, "earliest", max_files_per_trigger)

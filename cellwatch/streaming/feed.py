@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwatch.operators.feed import FEED_COLUMNS, feed_records, quarantined
+from cellwatch.operators.feed import FEED_COLUMNS, decode_messages, feed_records, located, unreadable
 from cellwatch.operators.latest import latest_distinct
 from cellwatch.schema import FEED_SCHEMA
 from cellwatch.streaming.runner import batch_path, read_batches
@@ -34,12 +34,20 @@ class RelaySink:
         return f"{self.output}/quarantine"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        messages = batch.select("msg_offset", "value").persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            feed_records(messages, self.cells).write.mode("overwrite").parquet(batch_path(self.feed_dir, batch_id))
-            quarantined(messages).write.mode("overwrite").parquet(batch_path(self.quarantine_dir, batch_id))
+            self.add(decoded, batch_id)
         finally:
-            messages.unpersist()
+            decoded.unpersist()
+
+    def add(self, decoded: DataFrame, batch_id: int) -> None:
+        """Write a batch whose messages are decoded."""
+        self.fresh(located(decoded, self.cells), batch_id).write.mode("overwrite").parquet(batch_path(self.feed_dir, batch_id))
+        unreadable(decoded).write.mode("overwrite").parquet(batch_path(self.quarantine_dir, batch_id))
+
+    def fresh(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Those of a batch's feed records that are written."""
+        return records
 
 
 @dataclass
@@ -50,19 +58,11 @@ class DistinctRelaySink(RelaySink):
     ids in this batch only, a filter that Parquet's statistics answer for most files.
     """
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        messages = batch.select("msg_offset", "value").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fresh = feed_records(messages, self.cells).dropDuplicates(["record_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-            low, high = fresh.agg(F.min("record_id"), F.max("record_id")).first()
-            written = read_batches(batch.sparkSession, self.feed_dir, NUMBERED_FEED)
-            before = written.where(F.col("record_id").between(F.lit(low), F.lit(high)) & (F.col("batch_id") < F.lit(batch_id)))
-            new = fresh.join(before.select("record_id"), "record_id", "left_anti").select(*FEED_COLUMNS)
-            new.write.mode("overwrite").parquet(batch_path(self.feed_dir, batch_id))
-            quarantined(messages).write.mode("overwrite").parquet(batch_path(self.quarantine_dir, batch_id))
-            fresh.unpersist()
-        finally:
-            messages.unpersist()
+    def fresh(self, records: DataFrame, batch_id: int) -> DataFrame:
+        low, high = records.agg(F.min("record_id"), F.max("record_id")).first()
+        written = read_batches(records.sparkSession, self.feed_dir, NUMBERED_FEED)
+        before = written.where(F.col("record_id").between(F.lit(low), F.lit(high)) & (F.col("batch_id") < F.lit(batch_id)))
+        return records.dropDuplicates(["record_id"]).join(before.select("record_id"), "record_id", "left_anti").select(*FEED_COLUMNS)
 
 
 @dataclass
@@ -90,13 +90,16 @@ class LatestSnapshotSink:
         return spark.createDataFrame([], FEED_SCHEMA) if last is None else self.snapshot(spark, last)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = feed_records(batch.select("msg_offset", "value"), self.cells)
-        previous = self.snapshot(spark, batch_id - 1) if batch_id > 0 else spark.createDataFrame([], FEED_SCHEMA)
-        pool = previous.select(*FEED_COLUMNS).unionByName(fresh.select(*FEED_COLUMNS))
-        pool = pool.persist(StorageLevel.MEMORY_AND_DISK)
+        records = feed_records(batch, self.cells).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            newest = latest_distinct(pool, "record_id", "msg_offset", self.n)
-            newest.coalesce(1).write.mode("overwrite").parquet(batch_path(self.output, batch_id))
+            self.add(records, batch_id)
         finally:
-            pool.unpersist()
+            records.unpersist()
+
+    def add(self, records: DataFrame, batch_id: int) -> None:
+        """Write the snapshot after a batch of feed records, which are read more than once."""
+        spark = records.sparkSession
+        previous = self.snapshot(spark, batch_id - 1) if batch_id > 0 else spark.createDataFrame([], FEED_SCHEMA)
+        pool = previous.select(*FEED_COLUMNS).unionByName(records)
+        newest = latest_distinct(pool, "record_id", "msg_offset", self.n)
+        newest.coalesce(1).write.mode("overwrite").parquet(batch_path(self.output, batch_id))

@@ -7,6 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from cellwatch.operators import feed
 from cellwatch.plans import streams
 from cellwatch.schema import CURRENT_SCHEMA, FEED_SCHEMA, PARTITIONED_TOPIC_SCHEMA, TOPIC_SCHEMA
 from cellwatch.sources import tables
@@ -78,6 +79,14 @@ def test_chained_streams_stopped_half_way(spark, sf0001, tmp_path):
     assert sorted(r["record_id"] for r in newest.newest(spark).collect()) == sorted(top)
 
 
+def test_live_feed_decodes_a_batch_once(spark, sf0001, monkeypatch):
+    """Feed, quarantine and newest records all come from one reading of the messages."""
+    decoded, decode = [], feed.decode_records
+    monkeypatch.setattr(feed, "decode_records", lambda df, *names: decoded.append(names) or decode(df, *names))
+    assert streams.live_feed_end_to_end(spark, sf0001).count() > 0
+    assert len(decoded) == 1
+
+
 def test_equal_offsets_of_two_partitions_are_two_messages(spark, tmp_path):
     rows = [(i, at(1), f'{{"record_id": {10 * p + i}}}', p) for p in (0, 3) for i in range(3)]
     topic = Topic("result", path=str(tmp_path / "log"))
