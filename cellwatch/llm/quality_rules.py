@@ -210,6 +210,19 @@ def score_column(forest: IsolationForest, columns: tuple[int, ...]) -> Column:
     return scores(F.col("x"))
 
 
+def rows_by_score(rows: DataFrame, columns: tuple[int, ...], forest: IsolationForest, earlier: list[tuple[tuple[int, ...], IsolationForest, float]]) -> DataFrame:
+    """Good and bad rows at each ``score`` of the forest, without those that the ``earlier`` forests reject.
+
+    All forests score a row in one step.  With a filter between them each would keep a Python
+    process of its own for every task, and Spark holds on to the memory of all these."""
+    passed = [score_column(other, used).alias(f"earlier{i}") for i, (used, other, _) in enumerate(earlier)]
+    left = F.lit(True)
+    for i, (_, _, threshold) in enumerate(earlier):
+        left = left & (F.col(f"earlier{i}") <= threshold)
+    scored = rows.select("good", score_column(forest, columns).alias("score"), *passed)
+    return scored.groupBy("score").agg(F.count_if(left & F.col("good")).alias("good"), F.count_if(left & ~F.col("good")).alias("bad"))
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def feature_column(statistics: pa.Array) -> pa.Array:
     """Features of statistics rows; null for texts that fail the base rules."""
@@ -245,13 +258,11 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame) -> QualityRules:
 
         with ThreadPoolExecutor(len(GROUPS)) as pool:
             grown = list(pool.map(grow, GROUPS))
-        forests, left = [], rows
+        forests = []
         for (columns, _), forest in zip(GROUPS, grown):
-            scored = left.withColumn("score", score_column(forest, columns))
-            counts = scored.groupBy("score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toArrow()
+            counts = rows_by_score(rows, columns, forest, forests).toArrow()
             threshold = calibrated_threshold(*(counts[name].to_numpy() for name in ("score", "good", "bad")), about["bad"])
             forests.append((columns, forest, threshold))
-            left = scored.where(F.col("score") <= threshold).select("good", "x")
         return QualityRules(tuple(forests))
     finally:
         labelled.unpersist()

@@ -124,6 +124,19 @@ def test_forest_counts_every_labelled_document(spark):
     assert grown.rows_at(x[:, [0, 2]], 0).sum() == len(x) * len(grown.roots)
 
 
+def test_forests_share_one_python_step(spark):
+    x = np.random.default_rng(3).random((400, 2))
+    rows = spark.createDataFrame([(i % 3 > 0, [float(v) for v in p]) for i, p in enumerate(x)], "good boolean, x array<double>")
+    first, second = (quality_rules.IsolationForest.fit(x[:, [i]], x.min(axis=0)[[i]], x.max(axis=0)[[i]], trees=5) for i in (0, 1))
+    steps = np.ceil(first.score(x[:, [0]]) * quality_rules.SCORE_STEPS) / quality_rules.SCORE_STEPS
+    threshold = float(np.median(steps))
+    counted = quality_rules.rows_by_score(rows, (1,), second, [((0,), first, threshold)])
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    good = np.arange(len(x)) % 3 > 0
+    sums = [sum(r[name] for r in counted.collect()) for name in ("good", "bad")]
+    assert sums == [(good & (steps <= threshold)).sum(), (~good & (steps <= threshold)).sum()]
+
+
 def test_classifier_stage_learns_from_bad_documents_removed_before(spark, folder):
     docs, labels = labelled(spark)
     where = folder(documents=docs, labels=labels)
